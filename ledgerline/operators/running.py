@@ -9,13 +9,15 @@ partition. This operator computes the same values as a parallel prefix sum:
    holding more than ``bucket_rows`` rows is "hot": it is split further by the
    middle order columns and by ranges of the unique tie-breaker (``src_row``),
    so no bucket outgrows a task however skewed the dates are.
-2. Rows are hash-partitioned by bucket once; each bucket takes its own short
-   running sum, for every requested partitioning at the same time.
-3. Each bucket's total is aggregated (map-side combined) into a small table,
-   and an exclusive running sum over that table gives each bucket's offset.
-4. The offsets are joined back and added. The offset tables have one row per
-   bucket, so adaptive execution broadcasts them when they are small and
-   falls back to a shuffle join when they are not.
+2. Each bucket's total is aggregated (map-side combined) into a small table,
+   and an exclusive running sum over that table gives each bucket's offset,
+   per partitioning of the sums.
+3. The offsets become marker rows that are unioned with the data rows; one
+   shuffle by bucket brings every marker to the task holding its bucket.
+   Within a bucket, a marker sorts ahead of the rows of its partition, so a
+   short window running sum that starts from the marker's offset yields the
+   global running sum. No join touches the data rows, whatever the number of
+   partitionings.
 
 A running sum is NULL from its first NULL term on: besides the sum, the
 operator carries a running count of NULL terms.
@@ -60,13 +62,29 @@ def _keys(order: Sequence[Key | str]) -> list[Key]:
     return [k if isinstance(k, Key) else Key(k) for k in order]
 
 
-def _nullsafe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on `keys`, NULL matching NULL; keeps the left copy of the keys."""
-    renamed = right.select(*[F.col(k).alias(f"_jk_{i}") for i, k in enumerate(keys)],
-                           *[c for c in right.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_jk_{i}")) for i, k in enumerate(keys)]
-    joined = left.join(renamed, cond, "left") if cond else left.crossJoin(renamed)
-    return joined.drop(*[f"_jk_{i}" for i in range(len(keys))])
+def _with_buckets(base: DataFrame, lead: Key, tie: Key, mids: list[Key], bucket_rows: int):
+    """Add the bucket columns; returns the frame, their names and their sort order."""
+    # Per leading value: how many rows, and the span of the tie-breaker. One
+    # row per leading value (a date), so the table is bounded by the calendar.
+    stats = (base.groupBy(F.col(lead.col).alias("_blead"))
+             .agg(F.count(F.lit(1)).alias("_bn"),
+                  F.min(tie.col).alias("_bmin"),
+                  F.max(tie.col).alias("_bmax"))
+             .withColumn("_bpieces", F.ceil(F.col("_bn") / F.lit(bucket_rows)))
+             .select("_blead", "_bmin",
+                     F.when(F.col("_bpieces") > 1,
+                            F.expr("(_bmax - _bmin) div _bpieces + 1")).alias("_bwidth")))
+    out = base.join(stats, F.col(lead.col).eqNullSafe(F.col("_blead")), "left")
+    hot = F.col("_bwidth").isNotNull()
+    mid_names = [f"_bm{j}" for j in range(len(mids))]
+    blk = F.when(hot, F.expr(f"(`{tie.col}` - _bmin) div _bwidth")).otherwise(F.lit(0).cast("bigint"))
+    out = out.select(*base.columns,
+                     *[F.when(hot, F.col(m.col)).alias(n) for n, m in zip(mid_names, mids)],
+                     (-blk if tie.desc else blk).alias("_bblk"))
+    bucket = [lead.col, *mid_names, "_bblk"]
+    bucket_order = [lead.sort(), *[Key(n, m.desc).sort() for n, m in zip(mid_names, mids)],
+                    F.col("_bblk").asc()]
+    return out, bucket, bucket_order
 
 
 def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[RunningSum],
@@ -81,69 +99,72 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
         raise ValueError("order needs a leading column and a unique tie-breaker")
     lead, tie, mids = keys[0], keys[-1], keys[1:-1]
     cols = df.columns
+    n = len(sums)
 
-    base = df
-    for i, s in enumerate(sums):
-        base = base.withColumn(f"_rv{i}", s.value.cast("bigint"))
+    base = df.select(*cols, *[s.value.cast("bigint").alias(f"_rv{i}") for i, s in enumerate(sums)])
+    base, bucket, bucket_order = _with_buckets(base, lead, tie, mids, bucket_rows)
 
-    # Per leading value: how many rows, and the span of the tie-breaker.
-    stats = (base.groupBy(F.col(lead.col).alias("_blead"))
-             .agg(F.count(F.lit(1)).alias("_bn"),
-                  F.min(tie.col).alias("_bmin"),
-                  F.max(tie.col).alias("_bmax"))
-             .withColumn("_bpieces", F.ceil(F.col("_bn") / F.lit(bucket_rows)))
-             .select("_blead", "_bmin",
-                     F.when(F.col("_bpieces") > 1,
-                            F.expr("(_bmax - _bmin) div _bpieces + 1")).alias("_bwidth")))
-    base = base.join(stats, F.col(lead.col).eqNullSafe(F.col("_blead")), "left").drop("_blead")
-
-    hot = F.col("_bwidth").isNotNull()
-    mid_names = []
-    for j, m in enumerate(mids):
-        name = f"_bm{j}"
-        base = base.withColumn(name, F.when(hot, F.col(m.col)))
-        mid_names.append(name)
-    blk = F.when(hot, F.expr(f"(`{tie.col}` - _bmin) div _bwidth")).otherwise(F.lit(0).cast("bigint"))
-    base = base.withColumn("_bblk", -blk if tie.desc else blk).drop("_bmin", "_bwidth")
-    bucket = [lead.col, *mid_names, "_bblk"]
-    bucket_order = [lead.sort(), *[Key(n, m.desc).sort() for n, m in zip(mid_names, mids)],
-                    F.col("_bblk").asc()]
-
-    # One shuffle by bucket serves every partitioning below: hash partitioning
-    # on the bucket satisfies a clustering on (partition columns + bucket).
-    base = base.repartition(*[F.col(c) for c in bucket])
-
-    row_order = [k.sort() for k in keys]
     groups: dict[tuple[str, ...], list[int]] = {}
     for i, s in enumerate(sums):
         groups.setdefault(tuple(s.partition_by), []).append(i)
 
-    local = base
-    for pb, idx in groups.items():
-        w = (Window.partitionBy(*[F.col(c) for c in (*pb, *bucket)]).orderBy(*row_order)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        for i in idx:
-            v = F.col(f"_rv{i}")
-            local = local.withColumn(f"_ls{i}", F.sum(F.coalesce(v, F.lit(0))).over(w))
-            local = local.withColumn(f"_ln{i}", F.sum(v.isNull().cast("long")).over(w))
-
-    for pb, idx in groups.items():
-        totals = base.groupBy(*[F.col(c) for c in (*pb, *bucket)]).agg(
-            *[F.sum(F.coalesce(F.col(f"_rv{i}"), F.lit(0))).alias(f"_ts{i}") for i in idx],
-            *[F.sum(F.col(f"_rv{i}").isNull().cast("long")).alias(f"_tn{i}") for i in idx])
+    # Bucket totals, aggregated once at the finest grain (every partition
+    # column plus the bucket, map-side combined) and rolled up per
+    # partitioning from that small table.
+    types = dict(base.dtypes)
+    fine_keys = list(dict.fromkeys([c for pb in groups for c in pb] + bucket))
+    fine = base.groupBy(*fine_keys).agg(
+        *[F.sum(F.coalesce(F.col(f"_rv{i}"), F.lit(0))).alias(f"_ts{i}") for i in range(n)],
+        *[F.sum(F.col(f"_rv{i}").isNull().cast("long")).alias(f"_tn{i}") for i in range(n)])
+
+    rows = base.select(*base.columns, F.lit(-1).alias("_mk"),
+                       *[F.lit(0).cast("bigint").alias(f"_os{i}") for i in range(n)],
+                       *[F.lit(0).cast("bigint").alias(f"_on{i}") for i in range(n)])
+    marked = rows
+    for g, (pb, idx) in enumerate(groups.items()):
+        part = [*pb, *bucket]
+        totals = fine if fine_keys == part else fine.groupBy(*part).agg(
+            *[F.sum(f"_ts{i}").alias(f"_ts{i}") for i in idx], *[F.sum(f"_tn{i}").alias(f"_tn{i}") for i in idx])
+        # Offsets per (partition, bucket): exclusive running sums over bucket totals.
         before = (Window.partitionBy(*[F.col(c) for c in pb]).orderBy(*bucket_order)
                   .rowsBetween(Window.unboundedPreceding, -1))
         offsets = totals.select(
-            *pb, *bucket,
+            *part,
             *[F.coalesce(F.sum(f"_ts{i}").over(before), F.lit(0)).alias(f"_os{i}") for i in idx],
             *[F.coalesce(F.sum(f"_tn{i}").over(before), F.lit(0)).alias(f"_on{i}") for i in idx])
-        local = _nullsafe_join(local, offsets, [*pb, *bucket])
+        # The first bucket of each partition starts from zero and needs no marker.
+        nonzero = F.lit(False)
+        for i in idx:
+            nonzero = nonzero | (F.col(f"_os{i}") != 0) | (F.col(f"_on{i}") != 0)
+        markers = offsets.where(nonzero).select(
+            *[F.col(c) if c in part else F.lit(None).cast(types[c]).alias(c) for c in base.columns],
+            F.lit(g).alias("_mk"),
+            *[(F.col(f"_os{i}") if i in idx else F.lit(0).cast("bigint")).alias(f"_os{i}") for i in range(n)],
+            *[(F.col(f"_on{i}") if i in idx else F.lit(0).cast("bigint")).alias(f"_on{i}") for i in range(n)])
+        marked = marked.unionByName(markers)
+
+    # One shuffle by bucket; every partitioning below is a refinement of it.
+    marked = marked.repartition(*[F.col(c) for c in bucket])
+
+    is_row = F.col("_mk") == -1
+    row_order = [F.col("_mk").desc(), *[k.sort() for k in keys]]
+    local = marked
+    for g, (pb, idx) in enumerate(groups.items()):
+        w = (Window.partitionBy(*[F.col(c) for c in (*pb, *bucket)]).orderBy(*row_order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        own = F.col("_mk") == g
+        exprs = []
+        for i in idx:
+            v = F.col(f"_rv{i}")
+            term = F.when(is_row, F.coalesce(v, F.lit(0))).when(own, F.col(f"_os{i}")).otherwise(F.lit(0))
+            nulls = F.when(is_row, v.isNull().cast("long")).when(own, F.col(f"_on{i}")).otherwise(F.lit(0))
+            exprs += [F.sum(term).over(w).alias(f"_ls{i}"), F.sum(nulls).over(w).alias(f"_ln{i}")]
+        local = local.select("*", *exprs)
 
     out = [F.col(c) for c in cols]
     for i, s in enumerate(sums):
-        out.append(F.when(F.col(f"_ln{i}") + F.col(f"_on{i}") > 0, F.lit(None))
-                   .otherwise(F.col(f"_ls{i}") + F.col(f"_os{i}")).cast("bigint").alias(s.out))
-    return local.select(*out)
+        out.append(F.when(F.col(f"_ln{i}") > 0, F.lit(None)).otherwise(F.col(f"_ls{i}")).cast("bigint").alias(s.out))
+    return local.where(is_row).select(*out)
 
 
 def small_running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[RunningSum]) -> DataFrame:

@@ -15,6 +15,7 @@ from ledgerline.functions import ledger as L
 from ledgerline.operators.running import Key, RunningSum, running_sums
 from ledgerline.operators.settlement import with_settlement
 from ledgerline.plans.common import LEDGER_VIEW_SQL, with_amounts
+from ledgerline.session import cut_lineage
 from ledgerline.settings import DEFAULT_BUCKET_ROWS, DEFAULT_RESERVE
 from ledgerline.sources.ledger import load_ledger
 
@@ -41,9 +42,17 @@ def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_RO
 
 
 def settled_ledger_of(ledger: DataFrame, reserve: int = DEFAULT_RESERVE,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Settlement tracks plus `settled_at` on reimbursed advances; recorded dates are ignored."""
-    return with_settlement(settlement_tracks_of(ledger, bucket_rows), "cum_along_with_sub", reserve)
+                      bucket_rows: int = DEFAULT_BUCKET_ROWS, materialize: bool = True) -> DataFrame:
+    """Settlement tracks plus `settled_at` on reimbursed advances; recorded dates are ignored.
+
+    The dating reads the tracks three times (daily peaks, monthly peaks and
+    the rows themselves); with `materialize`, the tracks are written once to
+    the shared folder so the running sums are not computed three times.
+    """
+    tracks = settlement_tracks_of(ledger, bucket_rows)
+    if materialize:
+        tracks = cut_lineage(tracks)
+    return with_settlement(tracks, "cum_along_with_sub", reserve)
 
 
 def settlement_tracks(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,6 +68,14 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize `df` in the shared checkpoint folder and continue from it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write `df` once as a Parquet table in the shared folder and continue from it.
+
+    Unlike an RDD checkpoint of an unpersisted plan, which computes its
+    input twice (once to count, once to write), the table is computed once,
+    stored by column, and read back with column pruning and filter pushdown.
+    It survives the loss of any executor, being in the shared folder.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_root(spark), "ledgerline", "stages", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
