@@ -51,11 +51,21 @@ class Key:
 
 @dataclass(frozen=True)
 class RunningSum:
-    """Output column `out` = running sum of `value` within `partition_by`."""
+    """Output column `out` = running sum of `value` within `partition_by` and `period`.
+
+    `period` names columns that restart the sum and are non-decreasing
+    functions of the leading order column, such as the year or month of the
+    date that leads the order. A period is then a contiguous run of its
+    partition, so its running sum is the partition's running sum minus the
+    total of earlier periods, and it shares the partition's window. The
+    partition columns of a sum with a period must take few values: the table
+    of period offsets (partition values times periods) is broadcast.
+    """
 
     out: str
     value: Column
     partition_by: tuple[str, ...] = field(default_factory=tuple)
+    period: tuple[str, ...] = field(default_factory=tuple)
 
 
 def _keys(order: Sequence[Key | str]) -> list[Key]:
@@ -112,7 +122,7 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
     # column plus the bucket, map-side combined) and rolled up per
     # partitioning from that small table.
     types = dict(base.dtypes)
-    fine_keys = list(dict.fromkeys([c for pb in groups for c in pb] + bucket))
+    fine_keys = list(dict.fromkeys([c for pb in groups for c in pb] + [c for x in sums for c in x.period] + bucket))
     fine = base.groupBy(*fine_keys).agg(
         *[F.sum(F.coalesce(F.col(f"_rv{i}"), F.lit(0))).alias(f"_ts{i}") for i in range(n)],
         *[F.sum(F.col(f"_rv{i}").isNull().cast("long")).alias(f"_tn{i}") for i in range(n)])
@@ -161,10 +171,40 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
             exprs += [F.sum(term).over(w).alias(f"_ls{i}"), F.sum(nulls).over(w).alias(f"_ln{i}")]
         local = local.select("*", *exprs)
 
+    local = local.where(is_row)
+
+    # Period offsets: the partition's total over earlier periods, one row per
+    # (partition values, period), bounded by the calendar.
+    periods: dict[tuple[tuple[str, ...], tuple[str, ...]], list[int]] = {}
+    for i, x in enumerate(sums):
+        if x.period:
+            periods.setdefault((tuple(x.partition_by), tuple(x.period)), []).append(i)
+    for pb, per in periods:
+        idx = periods[(pb, per)]
+        earlier = (Window.partitionBy(*[F.col(c) for c in pb]).orderBy(*[Key(c, lead.desc).sort() for c in per])
+                   .rowsBetween(Window.unboundedPreceding, -1))
+        table = (fine.groupBy(*pb, *per)
+                 .agg(*[F.sum(f"_ts{i}").alias(f"_ts{i}") for i in idx], *[F.sum(f"_tn{i}").alias(f"_tn{i}") for i in idx])
+                 .select(*pb, *per,
+                         *[F.coalesce(F.sum(f"_ts{i}").over(earlier), F.lit(0)).alias(f"_ps{i}") for i in idx],
+                         *[F.coalesce(F.sum(f"_tn{i}").over(earlier), F.lit(0)).alias(f"_pn{i}") for i in idx]))
+        local = _broadcast_nullsafe_join(local, table, [*pb, *per])
+
     out = [F.col(c) for c in cols]
-    for i, s in enumerate(sums):
-        out.append(F.when(F.col(f"_ln{i}") > 0, F.lit(None)).otherwise(F.col(f"_ls{i}")).cast("bigint").alias(s.out))
-    return local.where(is_row).select(*out)
+    for i, x in enumerate(sums):
+        total, nulls = F.col(f"_ls{i}"), F.col(f"_ln{i}")
+        if x.period:
+            total, nulls = total - F.col(f"_ps{i}"), nulls - F.col(f"_pn{i}")
+        out.append(F.when(nulls > 0, F.lit(None)).otherwise(total).cast("bigint").alias(x.out))
+    return local.select(*out)
+
+
+def _broadcast_nullsafe_join(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of a small table of bounded size on `keys`, NULL matching NULL."""
+    renamed = small.select(*[F.col(k).alias(f"_jk{j}") for j, k in enumerate(keys)],
+                           *[c for c in small.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_jk{j}")) for j, k in enumerate(keys)]
+    return left.join(F.broadcast(renamed), cond, "left").drop(*[f"_jk{j}" for j in range(len(keys))])
 
 
 def small_running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[RunningSum]) -> DataFrame:
@@ -176,7 +216,7 @@ def small_running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence
     row_order = [k.sort() for k in keys]
     out = df
     for s in sums:
-        w = (Window.partitionBy(*[F.col(c) for c in s.partition_by]).orderBy(*row_order)
+        w = (Window.partitionBy(*[F.col(c) for c in (*s.partition_by, *s.period)]).orderBy(*row_order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         v = s.value.cast("bigint")
         out = out.withColumn(

@@ -72,7 +72,7 @@ def running_session_totals(spark: SparkSession, root: str) -> DataFrame:
     led = load_ledger(spark, root).withColumn("year", L.year_text("date"))
     out = running_sums(led, BOOKING_ORDER, [
         RunningSum("cum_all", F.col("amount"), ("session",)),
-        RunningSum("cum_year", F.col("amount"), ("year", "session")),
+        RunningSum("cum_year", F.col("amount"), ("session",), ("year",)),
     ])
     return out.select("src_row", "session", "year", "cum_all", "cum_year")
 
@@ -118,9 +118,9 @@ def interim_ledger_of(ledger: DataFrame, rowwise_cash_year: bool = False,
         RunningSum("pl_all", F.col("signed")),
         RunningSum("cash_all", F.col("cash")),
         RunningSum("cum_all", F.col("amount"), ("session",)),
-        RunningSum("pl_year", F.col("signed"), ("year",)),
-        RunningSum("cash_year", F.col("year_cash"), ("year",)),
-        RunningSum("cum_year", F.col("amount"), ("year", "session")),
+        RunningSum("pl_year", F.col("signed"), (), ("year",)),
+        RunningSum("cash_year", F.col("year_cash"), (), ("year",)),
+        RunningSum("cum_year", F.col("amount"), ("session",), ("year",)),
     ], bucket_rows)
     return (out.withColumn("ym", L.month_label("date"))
             .withColumn("substitution_paid", L.normalized_flag("way", "substitution_paid"))
@@ -130,8 +130,8 @@ def interim_ledger_of(ledger: DataFrame, rowwise_cash_year: bool = False,
 def year_to_date_balances(spark: SparkSession, root: str) -> DataFrame:
     """Year-to-date P&L and cash per booking year, with the source's yearly cash rule."""
     led = with_year_cash(with_amounts(load_ledger(spark, root)).withColumn("year", L.year_text("date")))
-    out = running_sums(led, BOOKING_ORDER, [RunningSum("pl_year", F.col("signed"), ("year",)),
-                                            RunningSum("cash_year", F.col("year_cash"), ("year",))])
+    out = running_sums(led, BOOKING_ORDER, [RunningSum("pl_year", F.col("signed"), (), ("year",)),
+                                            RunningSum("cash_year", F.col("year_cash"), (), ("year",))])
     return out.select("src_row", "year", "pl_year", "cash_year")
 
 

@@ -52,3 +52,25 @@ def test_descending_and_grouped_hot_buckets(spark, odd):
                       F.when(F.sum(nulls).over(wa) > 0, None).otherwise(F.sum("v").over(wa)).alias("a"),
                       F.when(F.sum(nulls).over(wb) > 0, None).otherwise(F.sum("v").over(wb)).alias("b"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_period_sums_match_plain_windows(spark, odd):
+    """Sums restarting each year or month, ascending and descending, with split buckets and NULL dates last."""
+    from pyspark.sql import Window
+    led = (load_ledger(spark, odd).withColumn("v", F.col("amount"))
+           .withColumn("d2", F.when(F.col("src_row") % 7 == 0, None).otherwise(F.col("date")))
+           .withColumn("y", F.date_format("d2", "yyyy")).withColumn("m", F.trunc("d2", "month")))
+    nulls = F.col("v").isNull().cast("long")
+    for desc in (False, True):
+        order = [Key("d2", desc=desc), Key("session"), Key("src_row")]
+        got = running_sums(led, order, [RunningSum("a", F.col("v"), (), ("y",)),
+                                        RunningSum("b", F.col("v"), ("session",), ("m",)),
+                                        RunningSum("c", F.col("v"), ("session",))],
+                           bucket_rows=3).select("src_row", "a", "b", "c")
+        rows = [k.sort() for k in order]
+        cols = []
+        for name, part in (("a", ["y"]), ("b", ["session", "m"]), ("c", ["session"])):
+            w = Window.partitionBy(*part).orderBy(*rows).rowsBetween(Window.unboundedPreceding, 0)
+            cols.append(F.when(F.sum(nulls).over(w) > 0, None).otherwise(F.sum("v").over(w)).alias(name))
+        want = led.select("src_row", *cols)
+        assert sorted(got.collect()) == sorted(want.collect())
