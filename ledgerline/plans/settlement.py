@@ -23,21 +23,27 @@ from ledgerline.sources.ledger import load_ledger
 SETTLEMENT_ORDER = [Key("date"), Key("session"), Key("src_row")]
 
 
-def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                         all_balances: bool = True) -> DataFrame:
     """Every dated row with its running balances in settlement order.
 
     cum: unsigned amount per (side, way); pl: signed overall; cum_with_sub:
     signed per track kind; cum_along_with_sub: signed per (kind, paid) track.
+    Only cum_along_with_sub dates reimbursements; without `all_balances` it
+    is the only balance computed.
     """
     led = (with_amounts(ledger)
            .withColumn("substitution_paid", L.normalized_flag("way", "substitution_paid"))
            .withColumn("is_sub", L.track_kind("way"))
            .withColumn("paid_track", L.paid_track("substitution_paid")))
+    track = RunningSum("cum_along_with_sub", F.col("signed"), ("is_sub", "paid_track"))
+    if not all_balances:
+        return running_sums(led, SETTLEMENT_ORDER, [track], bucket_rows)
     return running_sums(led, SETTLEMENT_ORDER, [
         RunningSum("cum", F.col("amount"), ("session", "way")),
         RunningSum("pl", F.col("signed")),
         RunningSum("cum_with_sub", F.col("signed"), ("is_sub",)),
-        RunningSum("cum_along_with_sub", F.col("signed"), ("is_sub", "paid_track")),
+        track,
     ], bucket_rows)
 
 
@@ -49,7 +55,7 @@ def settled_ledger_of(ledger: DataFrame, reserve: int = DEFAULT_RESERVE,
     the rows themselves); with `materialize`, the tracks are written once to
     the shared folder so the running sums are not computed three times.
     """
-    tracks = settlement_tracks_of(ledger, bucket_rows)
+    tracks = settlement_tracks_of(ledger, bucket_rows, all_balances=False)
     if materialize:
         tracks = cut_lineage(tracks)
     return with_settlement(tracks, "cum_along_with_sub", reserve)
