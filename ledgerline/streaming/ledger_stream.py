@@ -61,7 +61,12 @@ def append_new_rows(batch: DataFrame, batch_id: int, target: str, columns: list[
     rows = canonical_columns(batch.where(F.col("date").isNotNull())).select(*columns).dropDuplicates(["src_row"])
     existing = _read_table(spark, target, exclude_batch=batch_id)
     if existing is not None:
-        rows = rows.join(existing.select("src_row"), "src_row", "left_anti")
+        # Only stored rows within the batch's row-number range can repeat it; the
+        # range filter reaches the Parquet scan and skips the other row groups.
+        lo, hi = rows.agg(F.min("src_row"), F.max("src_row")).first()
+        if lo is not None:
+            stored = existing.where(F.col("src_row").between(lo, hi)).select("src_row")
+            rows = rows.join(stored, "src_row", "left_anti")
     rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
 
