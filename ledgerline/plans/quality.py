@@ -162,3 +162,39 @@ def name_variants_of(source: DataFrame) -> DataFrame:
 def name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Groups of payer names that are the same person written differently."""
     return name_variants_of(load_source(spark, root))
+
+
+def flag_date_mismatch_of(source: DataFrame) -> DataFrame:
+    """Dated advances whose reimbursement flag and recorded pay-back date disagree.
+
+    issue is one of: flag_without_date (marked repaid, no date recorded),
+    date_without_flag (a date recorded, not marked repaid) and
+    repaid_before_booking (marked repaid on a date before the booking date).
+    A NULL flag is reported as neither.
+    """
+    flag, paid, booked = F.col("substitution_paied"), F.col("substitution_paid_date"), F.col("date")
+    issue = (F.when(flag & paid.isNull(), F.lit("flag_without_date"))
+             .when(~flag & paid.isNotNull(), F.lit("date_without_flag"))
+             .when(flag & (paid < booked), F.lit("repaid_before_booking")))
+    advances = dated(source).where(F.col("pl_payment_way") == F.lit(ADVANCE_WAY))
+    return (advances.select("src_row", "date", "name", "amount", flag.alias("substitution_paid"),
+                            paid.alias("substitution_paid_date"), issue.alias("issue"))
+            .where(F.col("issue").isNotNull()))
+
+
+def flag_date_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Advances whose reimbursement flag and recorded pay-back date disagree."""
+    return flag_date_mismatch_of(load_source(spark, root))
+
+
+FLAG_DATE_MISMATCH_SQL = """
+SELECT src_row, date, name, amount, substitution_paied AS substitution_paid, substitution_paid_date,
+  CASE WHEN substitution_paied AND substitution_paid_date IS NULL THEN 'flag_without_date'
+       WHEN NOT substitution_paied AND substitution_paid_date IS NOT NULL THEN 'date_without_flag'
+       WHEN substitution_paied AND substitution_paid_date < date THEN 'repaid_before_booking' END AS issue
+FROM ledger_entries
+WHERE date IS NOT NULL AND pl_payment_way = '立替'
+  AND CASE WHEN substitution_paied AND substitution_paid_date IS NULL THEN 'flag_without_date'
+           WHEN NOT substitution_paied AND substitution_paid_date IS NOT NULL THEN 'date_without_flag'
+           WHEN substitution_paied AND substitution_paid_date < date THEN 'repaid_before_booking' END IS NOT NULL
+"""

@@ -21,7 +21,8 @@ def test_reports_match_sql(spark, odd):
 
 def test_quality_matches_sql(spark, odd):
     for fn, sql in [(Q.undated_rows, Q.UNDATED_ROWS_SQL), (Q.ledger_quality_report, Q.LEDGER_QUALITY_REPORT_SQL),
-                    (Q.duplicate_entries, Q.DUPLICATE_ENTRIES_SQL), (Q.late_entries, Q.LATE_ENTRIES_SQL)]:
+                    (Q.duplicate_entries, Q.DUPLICATE_ENTRIES_SQL), (Q.late_entries, Q.LATE_ENTRIES_SQL),
+                    (Q.flag_date_mismatch, Q.FLAG_DATE_MISMATCH_SQL)]:
         assert_same(fn(spark, odd), sql, odd)
 
 
@@ -138,3 +139,25 @@ def test_anomalies_flag_outliers(spark):
                      session="Expenditure", amount=90000, way="bank", substitution_paid=False))
     out = amount_anomalies_of(ledger_rows(spark, rows)).where(F.col("is_anomaly")).collect()
     assert [r["src_row"] for r in out] == [100]
+
+
+def test_flag_date_mismatch_labels(spark):
+    import datetime as dt
+    from ledgerline.sources.tables import SOURCE_LEDGER_SCHEMA
+    d = dt.date
+    adv, bank = "立替", "bank"
+
+    def row(n, date, way, flag, paid):
+        return (n, date, "p", "Expenditure", 100, way, None, None, None, None, None, flag, paid)
+
+    rows = [row(2, d(2024, 1, 5), adv, True, None),              # flag without date
+            row(3, d(2024, 1, 5), adv, False, d(2024, 2, 1)),    # date without flag
+            row(4, d(2024, 1, 5), adv, True, d(2023, 12, 31)),   # repaid before booking
+            row(5, d(2024, 1, 5), adv, True, d(2024, 1, 31)),    # consistent
+            row(6, d(2024, 1, 5), adv, None, d(2024, 1, 31)),    # unknown flag
+            row(7, d(2024, 1, 5), "立替 ", True, None),          # not the advance label
+            row(8, None, adv, True, None),                       # undated
+            row(9, d(2024, 1, 5), bank, True, None)]             # direct row
+    got = {r["src_row"]: r["issue"] for r in Q.flag_date_mismatch_of(
+        spark.createDataFrame(rows, SOURCE_LEDGER_SCHEMA)).collect()}
+    assert got == {2: "flag_without_date", 3: "date_without_flag", 4: "repaid_before_booking"}
