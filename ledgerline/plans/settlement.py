@@ -16,8 +16,8 @@ from ledgerline.operators.running import Key, RunningSum, running_sums
 from ledgerline.operators.settlement import with_settlement
 from ledgerline.plans.common import LEDGER_VIEW_SQL, with_amounts
 from ledgerline.session import cut_lineage
-from ledgerline.settings import DEFAULT_BUCKET_ROWS, DEFAULT_RESERVE
-from ledgerline.sources.ledger import load_ledger
+from ledgerline.settings import ADVANCE_WAY, DEFAULT_BUCKET_ROWS, DEFAULT_RESERVE
+from ledgerline.sources.ledger import load_ledger, load_source
 
 # Settlement order: date, ledger side (text by bytes, NULL last), entry order.
 SETTLEMENT_ORDER = [Key("date"), Key("session"), Key("src_row")]
@@ -159,3 +159,48 @@ SELECT t.src_row,
        CASE WHEN t.way IS NOT NULL AND t.way <> '立替' THEN 'paid' WHEN t.flag THEN 'paid' ELSE 'unpaid' END AS is_paid
 FROM tracks t LEFT JOIN settled s USING (src_row)
 """
+
+
+def recorded_vs_inferred_of(ledger: DataFrame, source: DataFrame, reserve: int = DEFAULT_RESERVE) -> DataFrame:
+    """Per reimbursed advance, the recorded pay-back date beside the inferred month end.
+
+    months_apart is the recorded month minus the inferred month; agreement is
+    same_month, recorded_earlier, recorded_later, not_recorded (no date on
+    file) or never_funded (no month end could be inferred). Both sides are
+    reduced to reimbursed advances before they are joined on the unique row
+    number.
+    """
+    settled = (settled_ledger_of(ledger, reserve).where(L.is_advance("way") & F.col("substitution_paid"))
+               .select("src_row", "date", "name", "amount", "settled_at"))
+    recorded = (source.where((F.col("pl_payment_way") == F.lit(ADVANCE_WAY)) & F.col("substitution_paied"))
+                .select("src_row", F.col("substitution_paid_date").alias("recorded_at")))
+    out = settled.join(recorded, "src_row", "left")
+    months = ((F.year("recorded_at") * 12 + F.month("recorded_at"))
+              - (F.year("settled_at") * 12 + F.month("settled_at"))).cast("int")
+    agreement = (F.when(F.col("settled_at").isNull(), F.lit("never_funded"))
+                 .when(F.col("recorded_at").isNull(), F.lit("not_recorded"))
+                 .when(months == 0, F.lit("same_month"))
+                 .when(months < 0, F.lit("recorded_earlier"))
+                 .otherwise(F.lit("recorded_later")))
+    return out.select("src_row", "date", "name", "amount", "recorded_at", "settled_at",
+                      months.alias("months_apart"), agreement.alias("agreement"))
+
+
+def recorded_vs_inferred_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded pay-back dates of reimbursed advances against the inferred month ends."""
+    return recorded_vs_inferred_of(load_ledger(spark, root), load_source(spark, root))
+
+
+RECORDED_VS_INFERRED_SETTLEMENT_SQL = SETTLED_BASE_SQL + """
+, joined AS (
+  SELECT s.src_row, s.date, s.name, s.amount, e.substitution_paid_date AS recorded_at, s.settled_at,
+         CAST((year(e.substitution_paid_date) * 12 + month(e.substitution_paid_date))
+              - (year(s.settled_at) * 12 + month(s.settled_at)) AS INTEGER) AS months_apart
+  FROM settled s LEFT JOIN ledger_entries e ON e.src_row = s.src_row
+)
+SELECT src_row, date, name, amount, recorded_at, settled_at, months_apart,
+  CASE WHEN settled_at IS NULL THEN 'never_funded' WHEN recorded_at IS NULL THEN 'not_recorded'
+       WHEN months_apart = 0 THEN 'same_month' WHEN months_apart < 0 THEN 'recorded_earlier'
+       ELSE 'recorded_later' END AS agreement
+FROM joined
+"""

@@ -13,5 +13,6 @@ def test_settlement_dates_match_theta_join(spark, medium):
 def test_settlement_on_odd_rows(spark, odd):
     for fn, sql in [(S.infer_settlements, S.INFER_SETTLEMENTS_SQL), (S.unfunded_advances, S.UNFUNDED_ADVANCES_SQL),
                     (S.settlement_delay_by_payer, S.SETTLEMENT_DELAY_BY_PAYER_SQL),
-                    (S.cash_dates, S.CASH_DATES_SQL)]:
+                    (S.cash_dates, S.CASH_DATES_SQL),
+                    (S.recorded_vs_inferred_settlement, S.RECORDED_VS_INFERRED_SETTLEMENT_SQL)]:
         assert_same(fn(spark, odd), sql, odd)
