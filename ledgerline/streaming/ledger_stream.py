@@ -58,16 +58,22 @@ def append_new_rows(batch: DataFrame, batch_id: int, target: str, columns: list[
     other batches are left out, so no src_row is stored twice.
     """
     spark = batch.sparkSession
-    rows = canonical_columns(batch.where(F.col("date").isNotNull())).select(*columns).dropDuplicates(["src_row"])
-    existing = _read_table(spark, target, exclude_batch=batch_id)
-    if existing is not None:
-        # Only stored rows within the batch's row-number range can repeat it; the
-        # range filter reaches the Parquet scan and skips the other row groups.
-        lo, hi = rows.agg(F.min("src_row"), F.max("src_row")).first()
-        if lo is not None:
-            stored = existing.where(F.col("src_row").between(lo, hi)).select("src_row")
-            rows = rows.join(stored, "src_row", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    # The batch is read twice (its row-number range, then the write); keeping it
+    # avoids reading the new files again. Lost blocks are recomputed from them.
+    batch = batch.persist()
+    try:
+        rows = canonical_columns(batch.where(F.col("date").isNotNull())).select(*columns).dropDuplicates(["src_row"])
+        existing = _read_table(spark, target, exclude_batch=batch_id)
+        if existing is not None:
+            # Only stored rows within the batch's row-number range can repeat it; the
+            # range filter reaches the Parquet scan and skips the other row groups.
+            lo, hi = rows.agg(F.min("src_row"), F.max("src_row")).first()
+            if lo is not None:
+                stored = existing.where(F.col("src_row").between(lo, hi)).select("src_row")
+                rows = rows.join(stored, "src_row", "left_anti")
+        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def read_ingested(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
