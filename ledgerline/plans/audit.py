@@ -125,3 +125,38 @@ def dedupe_audit_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 DEDUPE_AUDIT_LOG_SQL = "SELECT DISTINCT * FROM correction_log"
+
+
+def payer_flip_history_of(log: DataFrame) -> DataFrame:
+    """Per payer and correction run, the advances flipped each way and their amounts.
+
+    A run is one audit timestamp. Each logged row holds the flag as it was
+    before the change, so a row logged with false was flipped to reimbursed
+    and one logged with true was flipped back to open. Entries repeated by a
+    retried run count once; a NULL payer is its own payer.
+    """
+    once = dedupe_log_of(log)
+    to_paid = F.col("substitution_paied") == F.lit(False)
+    to_open = F.col("substitution_paied") == F.lit(True)
+    return (once.groupBy(F.col("updated_at").alias("run_at"), "name")
+            .agg(F.count(F.lit(1)).alias("corrections"),
+                 F.count_if(to_paid).alias("marked_paid"),
+                 F.sum(F.when(to_paid, F.col("amount"))).cast("bigint").alias("marked_paid_amount"),
+                 F.count_if(to_open).alias("marked_open"),
+                 F.sum(F.when(to_open, F.col("amount"))).cast("bigint").alias("marked_open_amount")))
+
+
+def payer_flip_history(spark: SparkSession, root: str) -> DataFrame:
+    """How many advances each correction run flipped per payer, and for how much."""
+    return payer_flip_history_of(load_log(spark, root))
+
+
+PAYER_FLIP_HISTORY_SQL = """
+WITH once AS (SELECT DISTINCT * FROM correction_log)
+SELECT updated_at AS run_at, name, count(*) AS corrections,
+  count(*) FILTER (WHERE substitution_paied = false) AS marked_paid,
+  CAST(sum(CASE WHEN substitution_paied = false THEN amount END) AS BIGINT) AS marked_paid_amount,
+  count(*) FILTER (WHERE substitution_paied = true) AS marked_open,
+  CAST(sum(CASE WHEN substitution_paied = true THEN amount END) AS BIGINT) AS marked_open_amount
+FROM once GROUP BY updated_at, name
+"""

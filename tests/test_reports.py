@@ -42,7 +42,8 @@ def test_audit_matches_sql(spark, odd):
     for fn, sql in [(A.first_source_match, A.FIRST_SOURCE_MATCH_SQL),
                     (A.correction_history, A.CORRECTION_HISTORY_SQL),
                     (A.audit_retry_duplicates, A.AUDIT_RETRY_DUPLICATES_SQL),
-                    (A.dedupe_audit_log, A.DEDUPE_AUDIT_LOG_SQL)]:
+                    (A.dedupe_audit_log, A.DEDUPE_AUDIT_LOG_SQL),
+                    (A.payer_flip_history, A.PAYER_FLIP_HISTORY_SQL)]:
         assert_same(fn(spark, odd), sql, odd)
 
 
