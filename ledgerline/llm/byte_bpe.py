@@ -75,15 +75,17 @@ class ByteBpe:
         self.tokens = [b""] * (1 + max(self.ranks.values()))
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
-        pieces = regex.compile(pattern)
+        self._pieces = regex.compile(pattern)
         # A space only ever opens a piece, so text cut before its spaces has the same pieces,
         # unless white space stands in a row.
         self._parts = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-        cache = BoundedCache(self._piece)
-        self._cache = BoundedCache(lambda part: b"".join(map(cache.__getitem__, pieces.findall(part))))
+        self._cache = BoundedCache(self._part)
 
-    def _piece(self, piece: str) -> bytes:
-        raw = piece.encode("utf-8")
+    def _part(self, part: str) -> bytes:
+        pieces = self._pieces.findall(part)
+        if len(pieces) != 1 or pieces[0] != part:
+            return b"".join(map(self._cache.__getitem__, pieces))
+        raw = part.encode("utf-8")
         known = self.ranks.get(raw)
         return np.array([known] if known is not None else merge_pairs(raw, self.ranks), "<i4").tobytes()
 

@@ -2,8 +2,8 @@
 
 A BPE never merges across pre-tokens, so the ids of a text are those of its
 pre-tokens in a row, and natural text repeats its pre-tokens. A worker therefore
-encodes each of them once and looks up the rest. Two tiers are kept: words as
-they stand between spaces, with punctuation, and single pre-tokens.
+encodes each of them once and looks up the rest. Words as they stand between
+spaces, with punctuation, are kept in the same way.
 
 The splitting is done here only for texts of characters on which it is known to
 agree with the library. A text with other characters, or with a special token
@@ -22,7 +22,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-CACHED = 400_000
+CACHED = 700_000
 LONGEST_KEY = 64
 #: Characters outside Latin, Greek, Cyrillic and common punctuation, and the capital sigma, whose
 #: lower case depends on its place in a word.
@@ -70,15 +70,26 @@ class WordTokenizer:
         special = [re.escape(x["content"]) for x in config["added_tokens"]]
         self._special = re.compile("|".join(special)) if special else None
         self._characters = byte_characters()
-        words = BoundedCache(lambda w: np.array(self.word_ids(w), "<u4").tobytes())
-        self._ids = BoundedCache(lambda chunk: b"".join(map(words.__getitem__, self._pattern.findall(chunk))))
-        counts = BoundedCache(lambda w: len(self.word_ids(w)), seed=lengths)
-        self._counts = BoundedCache(lambda chunk: sum(map(counts.__getitem__, self._pattern.findall(chunk))))
+        self._packed = [i.to_bytes(4, "little") for i in range(1 + max(self.library.get_vocab().values()))]
+        self._ids = BoundedCache(self._chunk_ids)
+        self._counts = BoundedCache(self._chunk_count, seed=lengths)
+
+    def _chunk_ids(self, chunk: str) -> bytes:
+        if chunk.isalpha() or len(words := self._pattern.findall(chunk)) == 1 and words[0] == chunk:
+            return b"".join(map(self._packed.__getitem__, self.word_ids(chunk)))
+        return b"".join(map(self._ids.__getitem__, words))
+
+    def _chunk_count(self, chunk: str) -> int:
+        if chunk.isalpha() or len(words := self._pattern.findall(chunk)) == 1 and words[0] == chunk:
+            return len(self.library.model.tokenize(self._written(chunk)))
+        return sum(map(self._counts.__getitem__, words))
+
+    def _written(self, word: str) -> str:
+        """A pre-token as the vocabulary writes its bytes."""
+        return word if word.isascii() else "".join(map(self._characters.__getitem__, word.encode("utf-8")))
 
     def word_ids(self, word: str) -> list[int]:
-        if not word.isascii():
-            word = "".join(map(self._characters.__getitem__, word.encode("utf-8")))
-        return [t.id for t in self.library.model.tokenize(word)]
+        return [t.id for t in self.library.model.tokenize(self._written(word))]
 
     def _chunks(self, text: str) -> list[str] | None:
         """The lower-cased text between spaces, or None if the library has to encode it."""
