@@ -5,10 +5,8 @@ the byte positions holds that minimum at its root, and a merge changes three
 leaves, so a piece of n bytes takes O(n log n) however long it is.
 """
 
-from __future__ import annotations
-
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -34,31 +32,34 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     tree = [_NONE] * (2 * size)
     tree[size:size + n - 1] = [rank(piece[i:i + 2], _NONE) for i in range(n - 1)]
     for i in range(size - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
+        a, b = tree[2 * i], tree[2 * i + 1]
+        tree[i] = a if a <= b else b
     end, before = list(range(1, n + 1)), list(range(-1, n))
-
-    def put(i: int, value: int) -> None:
-        i += size
-        tree[i] = value
-        while i > 1:
-            i >>= 1
-            value = min(tree[2 * i], tree[2 * i + 1])
-            if tree[i] == value:
-                return
-            tree[i] = value
-
     while (lowest := tree[1]) < _NONE:
         i = 1
         while i < size:
-            i = 2 * i if tree[2 * i] == lowest else 2 * i + 1
+            i += i
+            if tree[i] != lowest:
+                i += 1
         i -= size
         gone = end[i]
         end[i] = stop = end[gone]
         before[stop] = i
-        put(gone, _NONE)
-        put(i, rank(piece[i:end[stop]], _NONE) if stop < n else _NONE)
-        if (left := before[i]) >= 0:
-            put(left, rank(piece[left:stop], _NONE))
+        left = before[i]
+        tree[gone + size] = _NONE
+        tree[i + size] = rank(piece[i:end[stop]], _NONE) if stop < n else _NONE
+        if left >= 0:
+            tree[left + size] = rank(piece[left:stop], _NONE)
+        for leaf in (gone, i, left) if left >= 0 else (gone, i):
+            leaf = (leaf + size) >> 1
+            while leaf:
+                a, b = tree[leaf + leaf], tree[leaf + leaf + 1]
+                if b < a:
+                    a = b
+                if tree[leaf] == a:
+                    break
+                tree[leaf] = a
+                leaf >>= 1
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
@@ -102,37 +103,47 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=1)
-def worker_bpe(spec: bytes, pattern: str) -> ByteBpe:
+def worker_bpe(spec: bytes, pattern: str) -> "ByteBpe":
     """The codec of this Python worker, kept with its caches from task to task."""
     return ByteBpe(spec, pattern)
 
 
-def bpe_columns(spark: SparkSession, rank_file: str, pattern: str):
-    """Two column functions: encode(text) gives an array of ids, decode(ids) the bytes they stand for.
+def encoded(spark: SparkSession, rank_file: str, pattern: str, schema: str = "array<int>",
+            derive: Callable[[np.ndarray, ByteBpe], object] | None = None) -> Callable[[Column], Column]:
+    """A column function that encodes texts by a rank file.
 
     `pattern` splits a text into the pieces that are merged separately. Special
-    tokens are neither read nor written: their strings are ordinary text. A null
-    text counts as empty and has no ids; null ids decode to no bytes. The rank
-    file is read by the driver and broadcast; its size is fixed.
+    tokens are not written, and their strings in a text are ordinary text. A null
+    text counts as empty and has no ids. The driver reads the rank file and
+    broadcasts it; its size is fixed.
+
+    The result is the array of ids. `derive`, called with the ids and the codec,
+    can give a tuple of columns of `schema` instead. It is worked out where the
+    ids are made, so that only what is wanted leaves the worker.
     """
     shared = spark.sparkContext.broadcast((Path(rank_file).read_bytes(), pattern))
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def arrays(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = worker_bpe(*shared.value)
         for texts in batches:
             yield pd.Series([codec.encode(x or "") for x in texts], dtype=object)
 
+    def derived(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = worker_bpe(*shared.value)
+        for texts in batches:
+            yield pd.DataFrame([derive(codec.encode(x or ""), codec) for x in texts])
+
+    return F.pandas_udf(derived if derive else arrays, schema)
+
+
+def decoded(spark: SparkSession, rank_file: str) -> Callable[[Column], Column]:
+    """A column function that gives the bytes an array of ids stands for; null ids stand for none."""
+    shared = spark.sparkContext.broadcast((Path(rank_file).read_bytes(), ""))
+
     @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = worker_bpe(*shared.value)
         for rows in batches:
             yield pd.Series([codec.decode(x) if x is not None else b"" for x in rows], dtype=object)
 
-    def encode(text: Column) -> Column:
-        return encoded(text)
-
-    def decode(ids: Column) -> Column:
-        return decoded(ids)
-
-    return encode, decode
+    return texts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +70,14 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's byte-level token ids and the text decoded from them, as digests."""
-    encode, decode = byte_bpe.bpe_columns(spark, tokenizer_file(BYTE_RANKS), BYTE_PATTERN)
-    docs = read(spark, tables, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                       F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    def digests(ids, codec):
+        written = " ".join(map(str, ids.tolist())).encode()
+        return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
+
+    encode = byte_bpe.encoded(spark, tokenizer_file(BYTE_RANKS), BYTE_PATTERN,
+                              "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+    return read(spark, tables, "documents").select("doc_id", encode(F.col("text")).alias("coded")).select(
+        "doc_id", "coded.*")
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
