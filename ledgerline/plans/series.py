@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ledger as L
 from ledgerline.plans.balances import interim_ledger_of
-from ledgerline.plans.final import final_ledger_of, monthly_cash_flow_of, monthly_pl_of
+from ledgerline.plans.final import cash_months_of, final_ledger_of, monthly_cash_flow_of, monthly_pl_of
 from ledgerline.plans.reconcile import EXAMPLE_BANK_BALANCE, EXAMPLE_UNKNOWN, reconciled_ledger_of
 from ledgerline.plans.settlement import SETTLEMENT_TRACKS_BASE_SQL, settled_ledger_of, settlement_tracks_of
 from ledgerline.sources.ledger import load_ledger
@@ -98,7 +98,7 @@ def year_over_year_series(spark: SparkSession, root: str) -> DataFrame:
     led = load_ledger(spark, root)
     pl = monthly_pl_of(led).select(F.concat(F.lit("pl "), F.col("year")).alias("series"),
                                    F.col("mon").alias("x"), F.col("pl_year").alias("value"))
-    cf = (monthly_cash_flow_of(final_ledger_of(led)).where(F.col("yearmon_paidat").isNotNull())
+    cf = (monthly_cash_flow_of(cash_months_of(led)).where(F.col("yearmon_paidat").isNotNull())
           .select(F.concat(F.lit("cf "), F.col("year_paidat")).alias("series"),
                   F.col("mon_paidat").alias("x"), F.col("cf_year").alias("value")))
     return pl.unionByName(cf)

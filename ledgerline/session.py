@@ -8,11 +8,15 @@ of its own.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_CONF = {
@@ -67,15 +71,44 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return os.path.join(shared_root(spark), "ledgerline", job, tag)
 
 
+#: Stage tables that this process has written and not yet removed.
+_stages: list[tuple] = []
+
+
+def _remove_stages(keep: int = 0) -> None:
+    while len(_stages) > keep:
+        jvm, path = _stages.pop()
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+
+
+@atexit.register
+def _remove_all_stages() -> None:
+    with suppress(Py4JError, OSError):  # Spark may already be gone
+        _remove_stages()
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Removes the stage tables written inside; for jobs whose result no longer reads them."""
+    before = len(_stages)
+    try:
+        yield
+    finally:
+        _remove_stages(before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write `df` once as a Parquet table in the shared folder and continue from it.
 
     Unlike an RDD checkpoint of an unpersisted plan, which computes its
     input twice (once to count, once to write), the table is computed once,
     stored by column, and read back with column pruning and filter pushdown.
-    It survives the loss of any executor, being in the shared folder.
+    It survives the loss of any executor, being in the shared folder. The table is
+    removed when Python exits, or at the end of a surrounding `temporary_stages`.
     """
     spark = df.sparkSession
     path = os.path.join(shared_root(spark), "ledgerline", "stages", uuid.uuid4().hex)
+    _stages.append((spark.sparkContext._jvm, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
