@@ -172,8 +172,8 @@ def fit_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [r for x in batch[text] if _ANY.search(x) for r in training_rows(x)]
-            yield pd.DataFrame({"x": [r[0] for r in rows], "personal": [bool(r[1]) for r in rows]})
+            rows = [(x, bool(personal)) for t in batch[text] if _ANY.search(t) for x, personal in training_rows(t)]
+            yield pd.DataFrame(rows, columns=["x", "personal"], dtype=object)
 
     rows = bounded_sample(docs.select(key, text), key, sample).where(F.col(text).isNotNull()).select(text)
     found = rows.mapInPandas(candidates, "x array<double>, personal boolean").toPandas()

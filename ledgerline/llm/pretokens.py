@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 
 CACHED = 700_000
 LONGEST_KEY = 64
-#: Characters outside Latin, Greek, Cyrillic and common punctuation, and the capital sigma, whose
-#: lower case depends on its place in a word.
-_OTHER = re.compile("[^\x00-΢Τ-՗‐-‧₠-₿]")
+#: Characters outside Latin, Greek, Cyrillic and common punctuation, control characters, and the
+#: capital sigma, whose lower case depends on its place in a word.
+_OTHER = re.compile("[^\t\n\r -~\xa0-\u03a2\u03a4-\u0557\u2010-\u2027\u20a0-\u20bf]")
 
 
 class BoundedCache(dict):
@@ -95,11 +95,8 @@ class WordTokenizer:
         """The lower-cased text between spaces, or None if the library has to encode it."""
         if not self._own or self._special and self._special.search(text):
             return None
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-            if _OTHER.search(text):
-                return None
-        return text.lower().split(" ")
+        text = unicodedata.normalize("NFC", text)
+        return None if _OTHER.search(text) else text.lower().split(" ")
 
     def pretokens(self, text: str) -> list[str]:
         """The pre-tokens of a text, or none if the library has to encode it as a whole."""

@@ -141,9 +141,8 @@ def fit_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", sample
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [features(x) for x in batch[text] if x.strip()]
-            yield pd.DataFrame({"signals": [s.astype("<f4").tobytes() for s, _ in found],
-                                "hashed": [h.astype("<f4").tobytes() for _, h in found]})
+            found = [[part.astype("<f4").tobytes() for part in features(x)] for x in batch[text] if x.strip()]
+            yield pd.DataFrame(found, columns=["signals", "hashed"], dtype=object)
 
     rows = bounded_sample(docs.select(key, text), key, sample).where(F.col(text).isNotNull())
     found = rows.select(text).mapInPandas(measure, "signals binary, hashed binary").toPandas()
