@@ -24,8 +24,8 @@ def frequent_lengths(docs: DataFrame, spec: bytes, key: str = "doc_id", text: st
 
     The pre-tokens are those seen most often in about `sample` documents. The
     table saves work only: a pre-token outside it is encoded when it is met.
-    Four tasks count theirs and return `size` each at most, so nothing is
-    shuffled by pre-token and the driver gets a bounded table.
+    The sampled texts go to four tasks, which return `size` pre-tokens each at most:
+    nothing is shuffled by pre-token, and the driver gets a bounded table.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, seen = worker_tokenizer(spec), Counter()
@@ -37,7 +37,7 @@ def frequent_lengths(docs: DataFrame, spec: bytes, key: str = "doc_id", text: st
 
     texts = bounded_sample(docs.select(key, text), key, sample).where(F.col(text).isNotNull()).select(text)
     total: Counter = Counter()
-    for word, n in texts.coalesce(4).mapInPandas(count, "word string, n long").toLocalIterator():
+    for word, n in texts.repartition(4).mapInPandas(count, "word string, n long").toLocalIterator():
         total[word] += n
     tokenizer = WordTokenizer(spec)
     return {w: len(tokenizer.word_ids(w)) for w, _ in total.most_common(size)}
