@@ -5,19 +5,20 @@ ROWS UNBOUNDED PRECEDING)``, is one task in Spark: every row lands in one
 partition. This operator computes the same values as a parallel prefix sum:
 
 1. Rows are put into buckets that are contiguous ranges of the order. A
-   bucket is normally one value of the leading order column (a date). A date
-   holding more than ``bucket_rows`` rows is "hot": it is split further by the
-   middle order columns and by ranges of the unique tie-breaker (``src_row``),
-   so no bucket outgrows a task however skewed the dates are.
+   bucket is one value of the leading order column (a date), or a part of it:
+   a date of many rows is cut in the full row order about every
+   ``bucket_rows`` rows, so no bucket outgrows a task however skewed the dates
+   are. The cuts come from a sample, as in Spark's own range partitioning;
+   they decide the layout only, never a result.
 2. Each bucket's total is aggregated (map-side combined) into a small table,
    and an exclusive running sum over that table gives each bucket's offset,
-   per partitioning of the sums.
+   per partitioning and period of the sums.
 3. The offsets become marker rows that are unioned with the data rows; one
    shuffle by bucket brings every marker to the task holding its bucket.
    Within a bucket, a marker sorts ahead of the rows of its partition, so a
    short window running sum that starts from the marker's offset yields the
-   global running sum. No join touches the data rows, whatever the number of
-   partitionings.
+   global running sum. The data rows are shuffled once, whatever the number
+   of partitionings.
 
 A running sum is NULL from its first NULL term on: besides the sum, the
 operator carries a running count of NULL terms.
@@ -37,6 +38,10 @@ from pyspark.sql import functions as F
 from ledgerline.settings import DEFAULT_BUCKET_ROWS
 
 
+# Rows sampled per bucket to find where to cut; keeps bucket sizes within a few percent.
+SAMPLED_PER_BUCKET = 1000
+
+
 @dataclass(frozen=True)
 class Key:
     """One column of a row order; always NULLS LAST."""
@@ -53,13 +58,10 @@ class Key:
 class RunningSum:
     """Output column `out` = running sum of `value` within `partition_by` and `period`.
 
-    `period` names columns that restart the sum and are non-decreasing
-    functions of the leading order column, such as the year or month of the
-    date that leads the order. A period is then a contiguous run of its
-    partition, so its running sum is the partition's running sum minus the
-    total of earlier periods, and it shares the partition's window. The
-    partition columns of a sum with a period must take few values: the table
-    of period offsets (partition values times periods) is broadcast.
+    `period` names columns that restart the sum and are functions of the
+    leading order column, such as the year or month of the date that leads the
+    order. A bucket then lies within one period, so a sum with a period differs
+    from one without only in the bucket offsets it starts from.
     """
 
     out: str
@@ -72,29 +74,49 @@ def _keys(order: Sequence[Key | str]) -> list[Key]:
     return [k if isinstance(k, Key) else Key(k) for k in order]
 
 
-def _with_buckets(base: DataFrame, lead: Key, tie: Key, mids: list[Key], bucket_rows: int):
-    """Add the bucket columns; returns the frame, their names and their sort order."""
-    # Per leading value: how many rows, and the span of the tie-breaker. One
-    # row per leading value (a date), so the table is bounded by the calendar.
-    stats = (base.groupBy(F.col(lead.col).alias("_blead"))
-             .agg(F.count(F.lit(1)).alias("_bn"),
-                  F.min(tie.col).alias("_bmin"),
-                  F.max(tie.col).alias("_bmax"))
-             .withColumn("_bpieces", F.ceil(F.col("_bn") / F.lit(bucket_rows)))
-             .select("_blead", "_bmin",
-                     F.when(F.col("_bpieces") > 1,
-                            F.expr("(_bmax - _bmin) div _bpieces + 1")).alias("_bwidth")))
-    out = base.join(stats, F.col(lead.col).eqNullSafe(F.col("_blead")), "left")
-    hot = F.col("_bwidth").isNotNull()
-    mid_names = [f"_bm{j}" for j in range(len(mids))]
-    blk = F.when(hot, F.expr(f"(`{tie.col}` - _bmin) div _bwidth")).otherwise(F.lit(0).cast("bigint"))
-    out = out.select(*base.columns,
-                     *[F.when(hot, F.col(m.col)).alias(n) for n, m in zip(mid_names, mids)],
-                     (-blk if tie.desc else blk).alias("_bblk"))
-    bucket = [lead.col, *mid_names, "_bblk"]
-    bucket_order = [lead.sort(), *[Key(n, m.desc).sort() for n, m in zip(mid_names, mids)],
-                    F.col("_bblk").asc()]
-    return out, bucket, bucket_order
+def _at_or_before(bound: Column, keys: Sequence[Key]) -> Column:
+    """Whether `bound`, a struct of the columns of `keys`, sorts no later than the row."""
+    result = F.lit(True)
+    for k in reversed(keys):
+        theirs, ours = bound[k.col], F.col(k.col)
+        earlier = theirs > ours if k.desc else theirs < ours
+        earlier = F.coalesce(earlier, theirs.isNotNull() & ours.isNull())
+        result = earlier | (theirs.eqNullSafe(ours) & result)
+    return result
+
+
+def _bounds_passed(bounds: Column, keys: Sequence[Key]) -> Column:
+    """How many of the sorted `bounds` sort no later than the row, by binary search."""
+    def halve(span: Column, _: Column) -> Column:
+        low, high = span["low"], span["high"]
+        middle = F.floor((low + high) / 2).cast("int")
+        passed = _at_or_before(F.get(bounds, middle), keys)
+        return (F.when(low >= high, span)
+                .when(passed, F.struct((middle + 1).alias("low"), high.alias("high")))
+                .otherwise(F.struct(low.alias("low"), middle.alias("high"))))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(bounds) + 1)).cast("int"))
+    whole = F.struct(F.lit(0).alias("low"), F.size(bounds).alias("high"))
+    return F.aggregate(steps, whole, halve, lambda span: span["low"])
+
+
+def with_buckets(df: DataFrame, order: Sequence[Key | str], bucket_rows: int) -> DataFrame:
+    """Add `_block`: which part of its leading value's rows a row is in, counted in row order.
+
+    The table of cuts is broadcast. It has at most one row per leading value
+    and one cut per `bucket_rows` rows, a millionth of the data by default.
+    """
+    lead, *rest = _keys(order)
+    every = max(1, bucket_rows // SAMPLED_PER_BUCKET)
+    in_order = Window.partitionBy(lead.col).orderBy(*[k.sort() for k in rest])
+    cuts = (df.where(F.pmod(F.xxhash64(rest[-1].col), F.lit(every)) == 0)
+            .select(lead.col, *[k.col for k in rest], F.row_number().over(in_order).alias("_place"))
+            .where((F.col("_place") > 1) & ((F.col("_place") - 1) % max(1, bucket_rows // every) == 0))
+            .groupBy(F.col(lead.col).alias("_lead"))
+            .agg(F.array_sort(F.collect_list(F.struct("_place", *[k.col for k in rest]))).alias("_cuts")))
+    block = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(_bounds_passed(F.col("_cuts"), rest))
+    return (df.join(F.broadcast(cuts), F.col(lead.col).eqNullSafe(F.col("_lead")), "left")
+            .select(*df.columns, block.alias("_block")))
 
 
 def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[RunningSum],
@@ -107,12 +129,13 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
     keys = _keys(order)
     if len(keys) < 2:
         raise ValueError("order needs a leading column and a unique tie-breaker")
-    lead, tie, mids = keys[0], keys[-1], keys[1:-1]
     cols = df.columns
     n = len(sums)
 
     base = df.select(*cols, *[s.value.cast("bigint").alias(f"_rv{i}") for i, s in enumerate(sums)])
-    base, bucket, bucket_order = _with_buckets(base, lead, tie, mids, bucket_rows)
+    base = with_buckets(base, keys, bucket_rows)
+    bucket = [keys[0].col, "_block"]
+    bucket_order = [keys[0].sort(), F.col("_block")]
 
     groups: dict[tuple[str, ...], list[int]] = {}
     for i, s in enumerate(sums):
@@ -133,15 +156,17 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
     marked = rows
     for g, (pb, idx) in enumerate(groups.items()):
         part = [*pb, *bucket]
-        totals = fine if fine_keys == part else fine.groupBy(*part).agg(
+        periods = list(dict.fromkeys(c for i in idx for c in sums[i].period))
+        part_keys = list(dict.fromkeys([*part, *periods]))
+        totals = fine if set(fine_keys) == set(part_keys) else fine.groupBy(*part_keys).agg(
             *[F.sum(f"_ts{i}").alias(f"_ts{i}") for i in idx], *[F.sum(f"_tn{i}").alias(f"_tn{i}") for i in idx])
         # Offsets per (partition, bucket): exclusive running sums over bucket totals.
-        before = (Window.partitionBy(*[F.col(c) for c in pb]).orderBy(*bucket_order)
-                  .rowsBetween(Window.unboundedPreceding, -1))
+        before = {i: Window.partitionBy(*pb, *sums[i].period).orderBy(*bucket_order)
+                  .rowsBetween(Window.unboundedPreceding, -1) for i in idx}
         offsets = totals.select(
             *part,
-            *[F.coalesce(F.sum(f"_ts{i}").over(before), F.lit(0)).alias(f"_os{i}") for i in idx],
-            *[F.coalesce(F.sum(f"_tn{i}").over(before), F.lit(0)).alias(f"_on{i}") for i in idx])
+            *[F.coalesce(F.sum(f"_ts{i}").over(before[i]), F.lit(0)).alias(f"_os{i}") for i in idx],
+            *[F.coalesce(F.sum(f"_tn{i}").over(before[i]), F.lit(0)).alias(f"_on{i}") for i in idx])
         # The first bucket of each partition starts from zero and needs no marker.
         nonzero = F.lit(False)
         for i in idx:
@@ -173,38 +198,9 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
 
     local = local.where(is_row)
 
-    # Period offsets: the partition's total over earlier periods, one row per
-    # (partition values, period), bounded by the calendar.
-    periods: dict[tuple[tuple[str, ...], tuple[str, ...]], list[int]] = {}
-    for i, x in enumerate(sums):
-        if x.period:
-            periods.setdefault((tuple(x.partition_by), tuple(x.period)), []).append(i)
-    for pb, per in periods:
-        idx = periods[(pb, per)]
-        earlier = (Window.partitionBy(*[F.col(c) for c in pb]).orderBy(*[Key(c, lead.desc).sort() for c in per])
-                   .rowsBetween(Window.unboundedPreceding, -1))
-        table = (fine.groupBy(*pb, *per)
-                 .agg(*[F.sum(f"_ts{i}").alias(f"_ts{i}") for i in idx], *[F.sum(f"_tn{i}").alias(f"_tn{i}") for i in idx])
-                 .select(*pb, *per,
-                         *[F.coalesce(F.sum(f"_ts{i}").over(earlier), F.lit(0)).alias(f"_ps{i}") for i in idx],
-                         *[F.coalesce(F.sum(f"_tn{i}").over(earlier), F.lit(0)).alias(f"_pn{i}") for i in idx]))
-        local = _broadcast_nullsafe_join(local, table, [*pb, *per])
-
-    out = [F.col(c) for c in cols]
-    for i, x in enumerate(sums):
-        total, nulls = F.col(f"_ls{i}"), F.col(f"_ln{i}")
-        if x.period:
-            total, nulls = total - F.col(f"_ps{i}"), nulls - F.col(f"_pn{i}")
-        out.append(F.when(nulls > 0, F.lit(None)).otherwise(total).cast("bigint").alias(x.out))
-    return local.select(*out)
-
-
-def _broadcast_nullsafe_join(left: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join of a small table of bounded size on `keys`, NULL matching NULL."""
-    renamed = small.select(*[F.col(k).alias(f"_jk{j}") for j, k in enumerate(keys)],
-                           *[c for c in small.columns if c not in keys])
-    cond = [F.col(k).eqNullSafe(F.col(f"_jk{j}")) for j, k in enumerate(keys)]
-    return left.join(F.broadcast(renamed), cond, "left").drop(*[f"_jk{j}" for j in range(len(keys))])
+    out = [F.when(F.col(f"_ln{i}") > 0, F.lit(None)).otherwise(F.col(f"_ls{i}")).cast("bigint").alias(x.out)
+           for i, x in enumerate(sums)]
+    return local.select(*cols, *out)
 
 
 def small_running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[RunningSum]) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 # Payment way that marks an out-of-pocket advance ("tatekae", paid by a person
 # on behalf of the business and owed back to them).
 ADVANCE_WAY = "立替"
@@ -14,16 +12,6 @@ EXPENSE_SESSION = "Expenditure"
 # Headroom in yen that book cash must keep before an advance can be repaid.
 DEFAULT_RESERVE = 180_000
 
-# Rows per date above which the running-sum operator splits a date into
-# several buckets, so that no single task has to hold a hot date.
+# Rows after which the running-sum operator cuts a date into another bucket,
+# so that no single task has to hold a hot date.
 DEFAULT_BUCKET_ROWS = 1_000_000
-
-
-@dataclass(frozen=True)
-class LedgerSettings:
-    """Parameters shared by the ledger jobs."""
-
-    reserve: int = DEFAULT_RESERVE
-    advance_way: str = ADVANCE_WAY
-    expense_session: str = EXPENSE_SESSION
-    bucket_rows: int = DEFAULT_BUCKET_ROWS

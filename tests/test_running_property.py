@@ -6,7 +6,8 @@ from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators.running import Key, RunningSum, running_sums
+from ledgerline.operators.running import Key, RunningSum, running_sums, with_buckets
+from ledgerline.sources.ledger import load_ledger
 
 DAYS = [dt.date(2023, 12, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
 
@@ -49,3 +50,35 @@ def test_running_sums_match_brute_force(spark, rows, desc, bucket_rows):
         assert r["all"] == want_all[r["src_row"]]
         assert r["per_side"] == want_side[r["src_row"]]
         assert r["side_year"] == want_year[r["src_row"]]
+
+
+def test_buckets_are_even_and_few(spark, tables_root):
+    ledger = load_ledger(spark, f"{tables_root}/sf0.1")
+    order = ["date", "way", "session", "purpose", "type", "category", "src_row"]
+    sizes = with_buckets(ledger, order, bucket_rows=50).groupBy("date", "_block").count()
+    found = sizes.agg(F.max("count"), F.count("*"), F.sum("count"), F.countDistinct("date")).first()
+    largest, buckets, rows, dates = found
+    assert rows == ledger.count()
+    assert largest <= 100
+    assert buckets <= 2 * rows / 50 + dates
+
+
+def test_rows_are_shuffled_once(spark, small):
+    """With automatic broadcasts off, one exchange carries the columns of the rows."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sums = [RunningSum("all", F.col("amount")), RunningSum("year", F.col("amount"), ("session",), ("y",))]
+        ledger = load_ledger(spark, small).withColumn("y", F.year("date"))
+        plan = running_sums(ledger, ["date", "session", "src_row"], sums)._jdf.queryExecution().executedPlan()
+        nodes = [n for n in physical_nodes(plan.initialPlan()) if n.nodeName() == "Exchange"]
+        assert sum("details#" in n.output().mkString(",") for n in nodes) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def physical_nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from physical_nodes(children.apply(i))
