@@ -24,18 +24,21 @@ SETTLEMENT_ORDER = [Key("date"), Key("session"), Key("src_row")]
 
 
 def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                         all_balances: bool = True) -> DataFrame:
+                         all_balances: bool = True, unknown_as_zero: bool = False) -> DataFrame:
     """Every dated row with its running balances in settlement order.
 
     cum: unsigned amount per (side, way); pl: signed overall; cum_with_sub:
     signed per track kind; cum_along_with_sub: signed per (kind, paid) track.
     Only cum_along_with_sub dates reimbursements; without `all_balances` it
-    is the only balance computed.
+    is the only balance computed. With `unknown_as_zero`, a row of unknown
+    amount or side adds nothing instead of making later balances NULL.
     """
     led = (with_amounts(ledger)
            .withColumn("substitution_paid", L.normalized_flag("way", "substitution_paid"))
            .withColumn("is_sub", L.track_kind("way"))
            .withColumn("paid_track", L.paid_track("substitution_paid")))
+    if unknown_as_zero:
+        led = led.withColumn("signed", F.coalesce("signed", F.lit(0)))
     track = RunningSum("cum_along_with_sub", F.col("signed"), ("is_sub", "paid_track"))
     if not all_balances:
         return running_sums(led, SETTLEMENT_ORDER, [track], bucket_rows)
@@ -48,14 +51,15 @@ def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_RO
 
 
 def settled_ledger_of(ledger: DataFrame, reserve: int = DEFAULT_RESERVE,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS, materialize: bool = True) -> DataFrame:
+                      bucket_rows: int = DEFAULT_BUCKET_ROWS, materialize: bool = True,
+                      unknown_as_zero: bool = False) -> DataFrame:
     """Settlement tracks plus `settled_at` on reimbursed advances; recorded dates are ignored.
 
     The dating reads the tracks three times (daily peaks, monthly peaks and
     the rows themselves); with `materialize`, the tracks are written once to
     the shared folder so the running sums are not computed three times.
     """
-    tracks = settlement_tracks_of(ledger, bucket_rows, all_balances=False)
+    tracks = settlement_tracks_of(ledger, bucket_rows, all_balances=False, unknown_as_zero=unknown_as_zero)
     if materialize:
         tracks = cut_lineage(tracks)
     return with_settlement(tracks, "cum_along_with_sub", reserve)
