@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,40 +26,48 @@ SAMPLE_DOCUMENTS = 8_000
 SMOOTHING = 0.5
 ROUNDS = 8
 CACHED_WORDS = 300_000
+WORDS_AT_ONCE = 1 << 16
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def trigrams(word: str) -> list[str]:
-    word = f" {word} "
-    return [word[i:i + 3] for i in range(len(word) - 2)]
-
-
 def _letters(text: str) -> str:
     """The letters of a word that stands between white space; empty if it has none."""
-    return text if text.isalpha() else " ".join(_LETTERS.findall(text))
+    return text if text.isalpha() else "  ".join(_LETTERS.findall(text))
+
+
+def trigrams(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The character trigrams of all words in one array, as numbers, and how many each word has.
+
+    A trigram is a letter with its neighbours, where a space stands for the edge of
+    a run of letters. So a word has as many trigrams as letters.
+    """
+    runs = [_letters(w) for w in words]
+    letter = np.frombuffer(f" {'  '.join(runs)} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    middle = np.flatnonzero(letter != ord(" "))
+    codes = letter[middle - 1] << 42 | letter[middle] << 21 | letter[middle + 1]
+    return codes, np.array([len(r) - r.count(" ") for r in runs], np.int64)
 
 
 @dataclass
 class LanguageModel:
-    """Log-likelihoods of trigrams (rows of `table`) in each of `languages`; the last row is for unseen ones."""
+    """Log-likelihoods of `grams` (sorted) in each of `languages`; the last row of `table` is for unseen ones."""
 
     languages: list[str]
-    rows: dict[str, int]
+    grams: np.ndarray
     table: np.ndarray
     _words: dict[str, int] = field(default_factory=dict, repr=False)
-    _scores: list = field(default_factory=list, repr=False)
-
-    def _word(self, word: str) -> int:
-        letters = _letters(word)
-        if not letters:
-            place = -1
-        else:
-            unseen = len(self.table) - 1
-            rows = [self.rows.get(g, unseen) for w in letters.split(" ") for g in trigrams(w)]
-            place = len(self._scores)
-            self._scores.append(self.table[rows].sum(axis=0))
-        self._words[word] = place
-        return place
+    _scores: list[np.ndarray] = field(default_factory=list, repr=False)
+
+    def _score(self, words: Sequence[str]) -> np.ndarray:
+        """The log-likelihood of each word in each language; NaN for a word without letters."""
+        codes, sizes = trigrams(words)
+        scores = np.full((len(words), len(self.languages)), np.nan)
+        if len(codes):
+            row = np.searchsorted(self.grams, codes)
+            row[np.append(self.grams, -1)[row] != codes] = len(self.grams)
+            some = sizes > 0
+            scores[some] = np.add.reduceat(self.table[row], (np.cumsum(sizes) - sizes)[some])
+        return scores
 
     def predict(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the share of each language, and whether it has any letters."""
@@ -66,21 +75,26 @@ class LanguageModel:
             self._words.clear()
             self._scores.clear()
         known, places, counts, sizes = self._words, [], [], []
+        before = len(known)
         for text in texts:
             words = Counter((text or "").lower().split())
-            found = [known[w] if w in known else self._word(w) for w in words]
-            places += found
+            places += [known.setdefault(w, len(known)) for w in words]
             counts += words.values()
-            sizes.append(len(found))
-        place, count = np.array(places, np.int64), np.array(counts, np.float64)
-        text_of = np.repeat(np.arange(len(sizes)), sizes)[place >= 0]
-        count, place = count[place >= 0], place[place >= 0]
+            sizes.append(len(words))
+        new = islice(known, before, None)
+        while some := list(islice(new, WORDS_AT_ONCE)):
+            self._scores.append(self._score(some))
         shares = np.zeros((len(sizes), len(self.languages)))
-        lettered = np.bincount(text_of, minlength=len(sizes)) > 0
-        if len(place):
-            some, text_of = np.unique(text_of, return_inverse=True)
-            shares[some] = mixtures(np.array(self._scores)[place], count, text_of)
-        return shares, lettered
+        if not places:
+            return shares, np.zeros(len(sizes), bool)
+        self._scores = [np.concatenate(self._scores)]
+        scores, count = self._scores[0][places], np.array(counts, np.float64)
+        lettered = ~np.isnan(scores[:, 0])
+        text_of = np.repeat(np.arange(len(sizes)), sizes)[lettered]
+        if len(text_of):
+            some, place = np.unique(text_of, return_inverse=True)
+            shares[some] = mixtures(scores[lettered], count[lettered], place)
+        return shares, np.bincount(text_of, minlength=len(sizes)) > 0
 
 
 def _fit(likelihood: np.ndarray, count: np.ndarray, starts: np.ndarray, sizes: np.ndarray, among: np.ndarray):
@@ -146,22 +160,24 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     every text is unknown.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
         for batch in batches:
-            for x, label in zip(batch[text], batch[lang]):
-                for word, n in Counter(_LETTERS.findall(x.lower())).items():
-                    for gram in trigrams(word):
-                        seen[label, gram] += n
-        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "gram", "n"])
+            for label, texts in batch.groupby(lang)[text]:
+                words = Counter()
+                for x in texts:
+                    words.update(x.lower().split())
+                codes, sizes = trigrams(list(words))
+                grams, place = np.unique(codes, return_inverse=True)
+                n = np.bincount(place, np.repeat(np.array(list(words.values()), np.int64), sizes), len(grams))
+                yield pd.DataFrame({"lang": label, "gram": grams, "n": n.astype(np.int64)})
 
     rows = labelled.select(key, text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = (bounded_sample(rows, key, sample).select(text, lang).mapInPandas(count, "lang string, gram string, n long")
+    counts = (bounded_sample(rows, key, sample).select(text, lang).mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if counts.empty:
-        return LanguageModel([], {}, np.zeros((1, 0)))
+        return LanguageModel([], np.zeros(0, np.int64), np.zeros((1, 0)))
     wide = counts.pivot(index="gram", columns="lang", values="n").fillna(0).sort_index()
     table = np.vstack([wide.to_numpy(float), np.zeros(wide.shape[1])]) + SMOOTHING
-    return LanguageModel(list(wide.columns), {g: i for i, g in enumerate(wide.index)}, np.log(table / table.sum(axis=0)))
+    return LanguageModel(list(wide.columns), wide.index.to_numpy(np.int64), np.log(table / table.sum(axis=0)))
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
