@@ -50,15 +50,9 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_source_ledger(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Scan the source ledger as stored, with its declared schema.
-
-    `fmt` may be 'parquet' or 'csv' (headed, as exported from a spreadsheet).
-    """
-    reader = spark.read.schema(SOURCE_LEDGER_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+def read_source_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the source ledger as stored, with its declared schema."""
+    return spark.read.schema(SOURCE_LEDGER_SCHEMA).parquet(path)
 
 
 def read_correction_log(spark: SparkSession, path: str) -> DataFrame:
