@@ -26,13 +26,16 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps the document of the smallest id of each group of near duplicates.
+    """Keeps one document of each group of near duplicates: the one of the smallest id.
 
-    Rows that share an id are one document, and rows without an id are kept.
+    Rows are told apart by their place, so ids may repeat or be missing. A row
+    without an id stays if no row of its group has one.
     """
-    found = queries.near_duplicate_documents(docs)
-    copies = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = queries.near_duplicate_documents(rows, "_row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = rows.join(found, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -112,9 +112,9 @@ def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def near_duplicate_documents(docs: DataFrame) -> DataFrame:
-    prints = cut_lineage(docs.select("doc_id", simhash.fingerprints(F.col("text")).alias("print")))
-    return simhash.near_duplicates(prints, "doc_id", "print")
+def near_duplicate_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    prints = cut_lineage(docs.select(key, simhash.fingerprints(F.col("text")).alias("print")))
+    return simhash.near_duplicates(prints, key, "print")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,3 +11,12 @@ def test_each_stage_keeps_clean_documents_and_their_columns(spark, small):
         assert 0.5 * before.count() < kept.count() <= before.count(), name
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, small)
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    # Texts are made up: each letter stands for a text of its own words.
+    text = {x: " ".join(f"{x}{i * i}" for i in range(60)) for x in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "c"), (None, "d"), (9, "d")]
+    docs = spark.createDataFrame([(i, text[x]) for i, x in rows], "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", 1), ("b", 2), ("c", None), ("d", 9)]
