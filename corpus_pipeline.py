@@ -46,7 +46,10 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of each document's tokens in training sequences."""
+    """The tokens of each document and their place in training sequences.
+
+    `packing.packed_sequences` joins them to whole sequences.
+    """
     return queries.pack_documents(docs)
 
 

@@ -34,14 +34,15 @@ def tokenizer_file(name: str) -> str:
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each document goes in training sequences of 4,096 tokens."""
-    return pack_documents(read(spark, tables, "documents"))
+    """Where each piece of each document goes in training sequences of 4,096 tokens, with a digest of its tokens."""
+    pieces = packing.token_pieces(read(spark, tables, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return packing.pack(cut_lineage(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER))
-    pieces = cut_lineage(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return packing.pack(pieces)
+    """The token ids of each piece of each document, and where they go in training sequences of 4,096 tokens."""
+    return packing.pack(cut_lineage(packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER))))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,5 +1,8 @@
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from ledgerline.llm import queries
+from ledgerline.llm import packing, queries
 
 
 def test_each_stage_keeps_clean_documents_and_their_columns(spark, small):
@@ -20,3 +23,14 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     docs = spark.createDataFrame([(i, text[x]) for i, x in rows], "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert sorted((r["text"][0], r["doc_id"]) for r in kept) == [("a", 1), ("b", 2), ("c", None), ("d", 9)]
+
+
+def test_training_sequences_can_be_built_from_the_result(spark):
+    texts = ["One text.", "Another, longer text.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = corpus_pipeline.packed(spark, docs, "").cache()
+    sequence = np.frombuffer(packing.packed_sequences(packed).first()["ids"], "<u4").tolist()
+    library = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER))
+    for r in packed.collect():
+        want = [*library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
+        assert sequence[r["offset"]:r["offset"] + r["length"]] == want
