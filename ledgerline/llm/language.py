@@ -153,7 +153,7 @@ def mixtures(scores: np.ndarray, count: np.ndarray, text_of: np.ndarray) -> np.n
 
 def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                   sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Learn from about `sample` rows with a text and a language, chosen by a hash of `key`.
+    """Learn from about `sample` rows with a text and a language, chosen by a hash of `key` and `text`.
 
     Spark counts the trigrams; the driver gets one row for each trigram and
     language of the sample. Without any labelled text there are no languages, and
@@ -171,7 +171,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
                 yield pd.DataFrame({"lang": label, "gram": grams, "n": n.astype(np.int64)})
 
     rows = labelled.select(key, text, lang).where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = (bounded_sample(rows, key, sample).select(text, lang).mapInPandas(count, "lang string, gram long, n long")
+    counts = (bounded_sample(rows, sample).select(text, lang).mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if counts.empty:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((1, 0)))

@@ -164,7 +164,7 @@ class PersonalDataModel:
 
 def fit_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCUMENTS,
                       precision: float = PRECISION) -> PersonalDataModel:
-    """Train on the candidates of about `sample` documents, chosen by a hash of `key`.
+    """Train on the candidates of about `sample` documents, chosen by a hash of `key` and `text`.
 
     A quarter of the candidates is held out. A kind counts from the lowest score at
     which that quarter has the wanted precision, and not at all if it holds fewer
@@ -175,7 +175,7 @@ def fit_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
             rows = [(x, bool(personal)) for t in batch[text] if _ANY.search(t) for x, personal in training_rows(t)]
             yield pd.DataFrame(rows, columns=["x", "personal"], dtype=object)
 
-    rows = bounded_sample(docs.select(key, text), key, sample).where(F.col(text).isNotNull()).select(text)
+    rows = bounded_sample(docs.select(key, text), sample).where(F.col(text).isNotNull()).select(text)
     found = rows.mapInPandas(candidates, "x array<double>, personal boolean").toPandas()
     if found["personal"].nunique() < 2:
         return PersonalDataModel(BoostedTrees(), {})

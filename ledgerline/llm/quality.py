@@ -134,7 +134,7 @@ def train_scorer(hashed: np.ndarray, good: np.ndarray, steps: int = 200, penalty
 
 
 def fit_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCUMENTS) -> np.ndarray:
-    """Train on about `sample` documents, chosen by a hash of `key`; no labels are read.
+    """Train on about `sample` documents, chosen by a hash of `key` and `text`; no labels are read.
 
     The driver gets the features of the sample, of a fixed size each. Without any
     text the scorer is undecided and keeps everything that has words.
@@ -144,7 +144,7 @@ def fit_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", sample
             found = [[part.astype("<f4").tobytes() for part in features(x)] for x in batch[text] if x.strip()]
             yield pd.DataFrame(found, columns=["signals", "hashed"], dtype=object)
 
-    rows = bounded_sample(docs.select(key, text), key, sample).where(F.col(text).isNotNull())
+    rows = bounded_sample(docs.select(key, text), sample).where(F.col(text).isNotNull())
     found = rows.select(text).mapInPandas(measure, "signals binary, hashed binary").toPandas()
     if found.empty:
         return np.zeros(BUCKETS + 1)

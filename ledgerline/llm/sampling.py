@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SPACE = 1 << 48
 
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """The `rows` rows of `df` with the smallest hashes of all their columns; all of them if there are no more.
 
-def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
-    """About `rows` rows of `df`, chosen by a hash of `key`; all of them if there are no more.
-
-    The choice depends on the key alone, so a repeated task or run gets the same rows.
+    The choice depends on the rows' values alone, so a repeated task or run gets
+    the same rows. Repeated or missing keys don't change the sample's size, and of
+    equal rows only as many are taken as there is room for.
     """
-    total = df.count()
-    if total <= rows:
+    mark = F.xxhash64(*df.columns)
+    least = df.select(mark.alias("mark")).orderBy("mark").limit(rows)
+    marks = sorted(least.agg(F.collect_list("mark")).first()[0])
+    if len(marks) < rows:
         return df
-    return df.where(F.expr(f"pmod(xxhash64(cast(`{key}` as string)), {_SPACE}L) < {int(_SPACE * rows / total)}L"))
+    last = marks[-1]
+    return df.where(mark < last).union(df.where(mark == last).limit(marks.count(last)))

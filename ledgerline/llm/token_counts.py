@@ -35,7 +35,7 @@ def frequent_lengths(docs: DataFrame, spec: bytes, key: str = "doc_id", text: st
         top = [(w, n) for w, n in seen.most_common(size) if len(w) <= LONGEST_KEY]
         yield pd.DataFrame(top, columns=["word", "n"])
 
-    texts = bounded_sample(docs.select(key, text), key, sample).where(F.col(text).isNotNull()).select(text)
+    texts = bounded_sample(docs.select(key, text), sample).where(F.col(text).isNotNull()).select(text)
     total: Counter = Counter()
     for word, n in texts.repartition(4).mapInPandas(count, "word string, n long").toLocalIterator():
         total[word] += n
