@@ -12,8 +12,9 @@ class BoostedTrees:
         self.rounds, self.depth, self.rate, self.smallest = rounds, depth, rate, smallest
         self.start, self.trees = 0.0, []
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> BoostedTrees:
-        share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None) -> BoostedTrees:
+        weight = np.ones(len(y)) if weight is None else weight
+        share = np.clip(np.average(y, weights=weight), 1e-3, 1 - 1e-3)
         self.start, self.trees = float(np.log(share / (1 - share))), []
         cuts = [(i, c) for i in range(x.shape[1]) for c in np.unique(np.quantile(x[:, i], np.linspace(0, 0.97, 24)))
                 if c < x[:, i].max()]
@@ -21,7 +22,7 @@ class BoostedTrees:
         score = np.full(len(y), self.start)
         for _ in range(self.rounds if len(cuts) else 0):
             p = 1 / (1 + np.exp(-score))
-            slope, bend = y - p, p * (1 - p)
+            slope, bend = weight * (y - p), weight * p * (1 - p)
             leaf, asked = np.zeros(len(y), int), []
             for level in range(self.depth):
                 # The question that fits the slopes best over all leaves of this level.

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 SAMPLE_DOCUMENTS = 8_000
 PRECISION = 0.95
 CONTEXT = 32
+LIKE_KNOWN = 0.2
+FEWEST = 5
 
 Span = tuple[int, int, str]
 
@@ -40,6 +43,13 @@ _LOOSE = (
     ("number", re.compile(r"(?<![\w.])\+?\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+")),
     ("secret", re.compile(r"(?<![\w+/=-])[\w+/=-]{20,}+")),
 )
+# Documents without a match have no proposed span of the kind. Spark evaluates these patterns.
+_CANDIDATES = {
+    "email": r"@|[(\[]at[)\]]",
+    "phone": r"[0-9](?:[ ().-]{0,2}[0-9]){6}",
+    "card": r"[0-9](?:[ ().-]{0,2}[0-9]){12}",
+    "secret": r"(?U)[\w+/=-]{20}",
+}
 _KEY_WORDS = re.compile(r"(?i)(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)[\"']?\s*[:=]\s*[\"']?$")
 _CONTACT_WORDS = re.compile(r"(?i)\b(?:tel|phone|call|fax|mobile|mail|contact|card|visa)\b")
 _AMOUNT_WORDS = re.compile(r"(?i)(?:[$€£#]|\b(?:version|no|nr|isbn|order|invoice|page|item)\b)[.: ]*$")
@@ -101,7 +111,7 @@ def describe(text: str, span: Span) -> list[float]:
     groups = re.findall("[0-9]+", own)
     return [KINDS.index(kind), len(own), len(digits), letters, len(own) - len(digits) - letters, len(set(own)),
             own.startswith("+"), own.startswith("("), len(groups), max(map(len, groups), default=0),
-            bool(digits) and passes_luhn(digits), re.fullmatch("[0-9a-fA-F]+", own) is not None, "@" in own,
+            kind == "card" and passes_luhn(digits), re.fullmatch("[0-9a-fA-F]+", own) is not None, "@" in own,
             bool(_KEY_WORDS.search(before)), bool(_CONTACT_WORDS.search(before)), bool(_AMOUNT_WORDS.search(before)),
             before[-1:].isalnum(), after[:1].isalnum(), after[:1] in ("%", "°")]
 
@@ -110,17 +120,26 @@ def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(span[0] < end and start < span[1] for start, end, _ in others)
 
 
-def training_rows(text: str) -> list[tuple[list[float], bool]]:
-    """Described candidates of a text, with a weak label.
+def training_rows(text: str) -> list[tuple[list[float], bool | None]]:
+    """Described candidates of a text, with a weak label: personal, not personal or unknown.
 
     A candidate is taken as personal if it meets a plain case of its kind, or if a
-    key is assigned just before it. Plain phone numbers and addresses are also
-    written in a looser way, as examples of what the strict patterns miss.
+    key is assigned just before it. It is not personal if it meets a plain case of
+    another kind only, or if it is a number that runs on as a word or is introduced
+    as an amount or the like. Any other address or number may be what the strict
+    patterns miss. Plain phone numbers and addresses are also written in a looser
+    way, as examples of that.
     """
     strict, rows = strict_spans(text), []
     for span in proposed_spans(text):
-        personal = (bool(_KEY_WORDS.search(text[max(0, span[0] - CONTEXT):span[0]])) if span[2] == "secret"
-                    else _overlaps(span, [s for s in strict if s[2] == span[2]]))
+        before = text[max(0, span[0] - CONTEXT):span[0]]
+        personal: bool | None = None
+        if span[2] == "secret":
+            personal = bool(_KEY_WORDS.search(before))
+        elif _overlaps(span, strict):
+            personal = _overlaps(span, [s for s in strict if s[2] == span[2]])
+        elif span[2] != "email" and (_AMOUNT_WORDS.search(before) or text[span[1]:span[1] + 1].isalnum()):
+            personal = False
         rows.append((describe(text, span), personal))
     for start, end, kind in strict:
         own = text[start:end]
@@ -134,6 +153,25 @@ def training_rows(text: str) -> list[tuple[list[float], bool]]:
     return rows
 
 
+def resolved(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Labels `y` with 0 or 1 for each unknown one (nan), by likeness to the known personal candidates of its kind.
+
+    Known and unknown candidates weigh the same in all, so a score tells how dense
+    the known ones are at that format and context, however frequent either are.
+    """
+    y = y.copy()
+    for kind in np.unique(x[:, 0]):
+        known, unknown = (x[:, 0] == kind) & (y == 1), (x[:, 0] == kind) & np.isnan(y)
+        if known.sum() < FEWEST or not unknown.any():
+            y[unknown] = 0
+            continue
+        both = known | unknown
+        weight = np.where(known, unknown.sum() / known.sum(), 1.0)
+        trees = BoostedTrees().fit(x[both], known[both].astype(float), weight[both])
+        y[unknown] = trees.predict(x[unknown]) >= LIKE_KNOWN
+    return y
+
+
 @dataclass
 class PersonalDataModel:
     """Trees that score proposed spans, and the score from which each kind counts."""
@@ -164,37 +202,41 @@ class PersonalDataModel:
 
 def fit_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = SAMPLE_DOCUMENTS,
                       precision: float = PRECISION) -> PersonalDataModel:
-    """Train on the candidates of about `sample` documents, chosen by a hash of `key` and `text`.
+    """Train on the candidates of at most `sample` documents, chosen by a hash of `key` and `text`.
 
-    A quarter of the candidates is held out. A kind counts from the lowest score at
-    which that quarter has the wanted precision, and not at all if it holds fewer
-    than five personal ones.
+    Each kind has an equal share of them, drawn from the documents that may hold
+    candidates of it, so rare kinds are learned too. A quarter of the candidates is
+    held out. A kind counts from the lowest score at which that quarter has the
+    wanted precision, and not at all if it holds fewer than five personal ones.
     """
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(x, bool(personal)) for t in batch[text] if _ANY.search(t) for x, personal in training_rows(t)]
+            rows = [(x, personal) for t, kind in zip(batch[text], batch["_kind"]) for x, personal in training_rows(t)
+                    if x[0] == kind]
             yield pd.DataFrame(rows, columns=["x", "personal"], dtype=object)
 
-    rows = bounded_sample(docs.select(key, text), sample).where(F.col(text).isNotNull()).select(text)
-    found = rows.mapInPandas(candidates, "x array<double>, personal boolean").toPandas()
-    if found["personal"].nunique() < 2:
+    parts = [bounded_sample(docs.select(key, text), sample // len(_CANDIDATES), F.col(text).rlike(pattern))
+             .select(text, F.lit(KINDS.index(kind)).alias("_kind")) for kind, pattern in _CANDIDATES.items()]
+    found = reduce(DataFrame.union, parts).mapInPandas(candidates, "x array<double>, personal boolean").toPandas()
+    if not found["personal"].isin([True]).any():
         return PersonalDataModel(BoostedTrees(), {})
-    x, y = np.stack(found["x"].to_numpy()), found["personal"].to_numpy(float)
+    x, y = np.stack(found["x"].to_numpy()), found["personal"].astype(float).to_numpy()
     order = np.lexsort((y, *x.T))  # rows come in any order; training doesn't depend on it
-    x, y = x[order], y[order]
+    x, y = x[order], resolved(x[order], y[order])
     held = np.arange(len(y)) % 4 == 3
     trees = BoostedTrees().fit(x[~held], y[~held])
     score, thresholds = trees.predict(x[held]), {}
     for i, kind in enumerate(KINDS):
         own = x[held][:, 0] == i
-        if y[held][own].sum() < 5:
+        if y[held][own].sum() < FEWEST:
             continue
         down = np.argsort(-score[own], kind="stable")
         s, right = score[own][down], np.cumsum(y[held][own][down]) / np.arange(1, own.sum() + 1)
         last_of_score = np.append(s[1:] != s[:-1], True)
         good = np.flatnonzero((right >= precision) & last_of_score & (s >= 0.5))
         if good.size:
-            thresholds[kind] = float(s[good[-1]])
+            below = s[good[-1] + 1:good[-1] + 2].sum()  # halfway to the next score, for candidates not seen here
+            thresholds[kind] = max(0.5, float(s[good[-1]] + below) / 2)
     return PersonalDataModel(trees, thresholds)
 
 

@@ -95,6 +95,26 @@ def test_personal_data_is_found_and_redacted(spark):
     assert none.select(personal_data.redacted(none, personal_data.fit_personal_data(none))).count() == 0
 
 
+def test_personal_data_that_strict_patterns_miss_is_found(spark):
+    # Phone numbers and addresses are made up. Local numbers are more frequent than international ones.
+    draw = random.Random(4)
+
+    def line(i):
+        local = f"({draw.randrange(100, 999)}) 555-{draw.randrange(1000, 9999)}"
+        return (f"call +1 {local} now" if i % 10 == 0 else f"call {local} now" if i % 10 < 5 else
+                f"of {draw.randrange(10**6, 10**7)} items" if i % 10 < 8 else words("aa", 9, draw))
+
+    rows = [(i, line(i)) for i in range(3000)]
+    rows += [(i, f"write to {words('aa', 1, draw)}@site.example now") for i in range(3000, 3040)]  # a rare kind
+    rows += [(3040, "write to kalo (at) site (dot) example now")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = personal_data.fit_personal_data(docs, sample=800)
+    clean = dict(docs.select("doc_id", personal_data.redacted(docs, model)).collect())
+    assert all(clean[i] == "call [PHONE] now" for i in range(3000) if i % 10 < 5)
+    assert all(clean[i] == x for i, x in rows[:3000] if i % 10 >= 5)
+    assert clean[3040] == "write to [EMAIL] now"
+
+
 RULES = [Rule("block", "bad.test"), Rule("allow", "bad.test", "/ok/"), Rule("allow", "fine.test")]
 
 
