@@ -42,7 +42,8 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The token ids of each piece of each document, and where they go in training sequences of 4,096 tokens."""
-    return packing.pack(cut_lineage(packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER))))
+    pieces = cut_lineage(packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
+    return packing.pack(pieces, block_rows=10_000)  # a piece holds up to 16 KB of ids
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
