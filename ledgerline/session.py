@@ -98,7 +98,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         _remove_stages(before)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, *by: str) -> DataFrame:
     """Write `df` once as a Parquet table in the shared folder and continue from it.
 
     Unlike an RDD checkpoint of an unpersisted plan, which computes its
@@ -106,9 +106,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     stored by column, and read back with column pruning and filter pushdown.
     It survives the loss of any executor, being in the shared folder. The table is
     removed when Python exits, or at the end of a surrounding `temporary_stages`.
+    `by`: columns whose values get folders of their own, so that a filter on them reads
+    no others.
     """
     spark = df.sparkSession
     path = os.path.join(shared_root(spark), "ledgerline", "stages", uuid.uuid4().hex)
     _stages.append((spark.sparkContext._jvm, path))
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
