@@ -8,11 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, language, packing, personal_data, quality, simhash, token_counts
-from ledgerline.llm import topk_search, url_filter, vector_dedup
+from ledgerline.llm import byte_bpe, language, packing, page_text, personal_data, quality, simhash, token_alignment
+from ledgerline.llm import token_counts, topk_search, url_filter, vector_dedup
 from ledgerline.session import cut_lineage
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKEN_LIMIT = 2048
@@ -124,3 +126,14 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     docs = read(spark, tables, "documents")
     score = quality.quality_of(docs, quality.fit_quality(docs))
     return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= quality.KEEP_FROM)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each page, and its number of characters."""
+    return page_text.main_texts(read(spark, tables, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer meet in each document."""
+    return token_alignment.aligned_tokens(read(spark, tables, "documents"), tokenizer_file(BYTE_TOKENIZER),
+                                          tokenizer_file(PIECE_TOKENIZER))
