@@ -4,12 +4,10 @@ A running sum over the whole ledger, ``sum(v) OVER (ORDER BY date, src_row
 ROWS UNBOUNDED PRECEDING)``, is one task in Spark: every row lands in one
 partition. This operator computes the same values as a parallel prefix sum:
 
-1. Rows are put into buckets that are contiguous ranges of the order. A
-   bucket is one value of the leading order column (a date), or a part of it:
-   a date of many rows is cut in the full row order about every
-   ``bucket_rows`` rows, so no bucket outgrows a task however skewed the dates
-   are. The cuts come from a sample, as in Spark's own range partitioning;
-   they decide the layout only, never a result.
+1. Rows are range-partitioned in the full row order and stored with the number
+   of their partition. A bucket is the part of one partition that shares a value
+   of the leading order column (a date), so it is a contiguous range of the order
+   and no larger than a partition, however skewed the dates are.
 2. Each bucket's total is aggregated (map-side combined) into a small table,
    and an exclusive running sum over that table gives each bucket's offset,
    per partitioning and period of the sums.
@@ -35,11 +33,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.settings import DEFAULT_BUCKET_ROWS
-
-
-# Rows sampled per bucket to find where to cut; keeps bucket sizes within a few percent.
-SAMPLED_PER_BUCKET = 1000
+from ledgerline.session import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -74,55 +68,23 @@ def _keys(order: Sequence[Key | str]) -> list[Key]:
     return [k if isinstance(k, Key) else Key(k) for k in order]
 
 
-def _at_or_before(bound: Column, keys: Sequence[Key]) -> Column:
-    """Whether `bound`, a struct of the columns of `keys`, sorts no later than the row."""
-    result = F.lit(True)
-    for k in reversed(keys):
-        theirs, ours = bound[k.col], F.col(k.col)
-        earlier = theirs > ours if k.desc else theirs < ours
-        earlier = F.coalesce(earlier, theirs.isNotNull() & ours.isNull())
-        result = earlier | (theirs.eqNullSafe(ours) & result)
-    return result
-
-
-def _bounds_passed(bounds: Column, keys: Sequence[Key]) -> Column:
-    """How many of the sorted `bounds` sort no later than the row, by binary search."""
-    def halve(span: Column, _: Column) -> Column:
-        low, high = span["low"], span["high"]
-        middle = F.floor((low + high) / 2).cast("int")
-        passed = _at_or_before(F.get(bounds, middle), keys)
-        return (F.when(low >= high, span)
-                .when(passed, F.struct((middle + 1).alias("low"), high.alias("high")))
-                .otherwise(F.struct(low.alias("low"), middle.alias("high"))))
+def in_ranges(df: DataFrame, order: Sequence[Key | str], ranges: int | None = None) -> DataFrame:
+    """`df` stored in contiguous ranges of the row order, with the number of each row's range in `_range`.
 
-    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(bounds) + 1)).cast("int"))
-    whole = F.struct(F.lit(0).alias("low"), F.size(bounds).alias("high"))
-    return F.aggregate(steps, whole, halve, lambda span: span["low"])
-
-
-def with_buckets(df: DataFrame, order: Sequence[Key | str], bucket_rows: int) -> DataFrame:
-    """Add `_block`: which part of its leading value's rows a row is in, counted in row order.
-
-    The table of cuts is broadcast. It has at most one row per leading value
-    and one cut per `bucket_rows` rows, a millionth of the data by default.
+    Spark chooses where ranges end and, without `ranges`, how many there are:
+    ``spark.sql.shuffle.partitions`` at most.
     """
-    lead, *rest = _keys(order)
-    every = max(1, bucket_rows // SAMPLED_PER_BUCKET)
-    in_order = Window.partitionBy(lead.col).orderBy(*[k.sort() for k in rest])
-    cuts = (df.where(F.pmod(F.xxhash64(rest[-1].col), F.lit(every)) == 0)
-            .select(lead.col, *[k.col for k in rest], F.row_number().over(in_order).alias("_place"))
-            .where((F.col("_place") > 1) & ((F.col("_place") - 1) % max(1, bucket_rows // every) == 0))
-            .groupBy(F.col(lead.col).alias("_lead"))
-            .agg(F.array_sort(F.collect_list(F.struct("_place", *[k.col for k in rest]))).alias("_cuts")))
-    block = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(_bounds_passed(F.col("_cuts"), rest))
-    return (df.join(F.broadcast(cuts), F.col(lead.col).eqNullSafe(F.col("_lead")), "left")
-            .select(*df.columns, block.alias("_block")))
+    keys = [k.sort() for k in _keys(order)]
+    parts = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    return cut_lineage(parts.withColumn("_range", F.spark_partition_id()))
 
 
 def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[RunningSum],
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Add each `RunningSum` of `sums` to `df`, all in the row order `order`.
 
+    `df` is computed and stored at once, in `ranges` range partitions.
+
     Every row gets its own position (a ROWS frame): tied rows never share a
     total, because the last order column is unique.
     """
@@ -133,9 +95,9 @@ def running_sums(df: DataFrame, order: Sequence[Key | str], sums: Sequence[Runni
     n = len(sums)
 
     base = df.select(*cols, *[s.value.cast("bigint").alias(f"_rv{i}") for i, s in enumerate(sums)])
-    base = with_buckets(base, keys, bucket_rows)
-    bucket = [keys[0].col, "_block"]
-    bucket_order = [keys[0].sort(), F.col("_block")]
+    base = in_ranges(base, keys, ranges)
+    bucket = [keys[0].col, "_range"]
+    bucket_order = [keys[0].sort(), F.col("_range")]
 
     groups: dict[tuple[str, ...], list[int]] = {}
     for i, s in enumerate(sums):

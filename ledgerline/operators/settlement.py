@@ -12,13 +12,14 @@ with their product. Only the month of the first qualifying row matters, so
 the operator reduces the direct rows to a calendar:
 
 1. each day's peak balance (one row per date);
-2. the highest peak from each day to the end of its month;
+2. the highest peak from each day to the end of its month, in one array with an
+   entry for each day of the ledger's span, where a row finds its own day by number;
 3. each month's peak, gathered into one sorted array of at most twelve
    entries per year, evaluated once as a scalar subquery.
 
 An advance is settled in its own month if the rest of that month peaks above
 its threshold; otherwise in the first later month whose peak does. Both
-lookup tables are bounded by the calendar, not by the number of rows.
+arrays are bounded by the calendar, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -43,14 +44,16 @@ def with_settlement(tracks: DataFrame, balance: str = "cum_along_with_sub", rese
     direct = L.is_direct(way)
     advance = L.is_advance(way) & F.col(flag)
 
-    # 1. Peak balance per day of direct rows; advance days join with no peak.
-    days = (tracks.where(direct | advance)
-            .groupBy("date")
-            .agg(F.max(F.when(direct, F.col(balance))).alias("_peak"))
-            .withColumn("_mi", _month_index(F.col("date"))))
-    # 2. Highest peak from each day to the end of its month (one row per date).
-    rest = Window.partitionBy("_mi").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    days = days.withColumn("_rest_peak", F.max("_peak").over(rest)).select("date", "_rest_peak")
+    # 1. Peak balance per day of direct rows, for each day from the first to the last.
+    peaks = tracks.where(direct).groupBy("date").agg(F.max(balance).alias("peak"))
+    span = tracks.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = (span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("date"))
+            .join(peaks, "date", "left"))
+    # 2. Highest peak from each day to the end of its month, in order of days.
+    rest = Window.partitionBy(_month_index(F.col("date"))).orderBy(F.col("date").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    calendar = (days.select("date", F.max("peak").over(rest).alias("peak"))
+                .agg(F.sort_array(F.collect_list(F.struct("date", "peak")))["peak"].alias("peaks")).scalar())
     # 3. Month peaks as one sorted array, bounded by the calendar.
     months = (tracks.where(direct)
               .groupBy(_month_index(F.col("date")).alias("mi"))
@@ -62,9 +65,10 @@ def with_settlement(tracks: DataFrame, balance: str = "cum_along_with_sub", rese
     threshold = F.lit(reserve) - F.col(balance)
     own_mi = _month_index(F.col("date"))
     later = F.get(F.filter(F.col("_months"), lambda m: (m["mi"] > own_mi) & (m["peak"] > threshold)), 0)["mi"]
-    settled_mi = F.when(F.col("_rest_peak") > threshold, own_mi).otherwise(later)
+    own_peak = F.get(calendar, F.datediff("date", span.select("first").scalar()))
+    settled_mi = F.when(own_peak > threshold, own_mi).otherwise(later)
     settled = F.last_day(F.make_date(F.floor(settled_mi / 12).cast("int"), (settled_mi % 12 + 1).cast("int"),
                                      F.lit(1)))
     # The array is bound to a column first: subqueries may not sit inside a lambda.
-    out = tracks.join(days, "date", "left").withColumn("_months", months)
-    return out.withColumn("settled_at", F.when(advance, settled).cast("date")).drop("_rest_peak", "_months")
+    out = tracks.withColumn("_months", months)
+    return out.withColumn("settled_at", F.when(advance, settled).cast("date")).drop("_months")

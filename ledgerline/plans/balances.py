@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import ledger as L
 from ledgerline.operators.running import Key, RunningSum, running_sums
 from ledgerline.plans.common import LEDGER_VIEW_SQL, with_amounts
-from ledgerline.settings import DEFAULT_BUCKET_ROWS, DEFAULT_RESERVE
+from ledgerline.settings import DEFAULT_RESERVE
 from ledgerline.sources.ledger import LEDGER_COLUMNS, load_ledger, load_source
 
 # Booking order of the interim ledger: date, then entry order.
@@ -44,11 +44,11 @@ SELECT src_row, signed, cash, nflag AS substitution_paid FROM cashed
 """
 
 
-def running_pl_cash_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def running_pl_cash_of(ledger: DataFrame, ranges: int | None = None) -> DataFrame:
     """All-time running P&L and cash after each row, in booking order."""
     led = with_amounts(ledger)
     return running_sums(led, BOOKING_ORDER, [RunningSum("pl_all", F.col("signed")),
-                                             RunningSum("cash_all", F.col("cash"))], bucket_rows)
+                                             RunningSum("cash_all", F.col("cash"))], ranges)
 
 
 def running_pl_cash(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def with_year_cash(led: DataFrame, rowwise: bool = False) -> DataFrame:
     if rowwise:
         return led.withColumn("year_cash", F.col("cash"))
     year_rows = led.groupBy("year").agg(F.count(F.lit(1)).alias("_year_rows"))
-    return (led.join(year_rows, "year", "left")
+    return (led.join(F.broadcast(year_rows), "year", "left")  # bounded by the calendar
             .withColumn("year_cash", F.when(L.is_direct("way"), F.col("signed"))
                         .when(F.col("substitution_paid") & (F.col("_year_rows") == 1), F.col("signed"))
                         .otherwise(F.lit(0).cast("bigint")))
@@ -107,7 +107,7 @@ def with_year_cash(led: DataFrame, rowwise: bool = False) -> DataFrame:
 
 
 def interim_ledger_of(ledger: DataFrame, rowwise_cash_year: bool = False,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """The interim ledger: every dated row with its six running balances.
 
     The flag is published normalized: direct rows never count as reimbursed.
@@ -121,7 +121,7 @@ def interim_ledger_of(ledger: DataFrame, rowwise_cash_year: bool = False,
         RunningSum("pl_year", F.col("signed"), (), ("year",)),
         RunningSum("cash_year", F.col("year_cash"), (), ("year",)),
         RunningSum("cum_year", F.col("amount"), ("session",), ("year",)),
-    ], bucket_rows)
+    ], ranges)
     return (out.withColumn("ym", L.month_label("date"))
             .withColumn("substitution_paid", L.normalized_flag("way", "substitution_paid"))
             .select(*INTERIM_COLUMNS))

@@ -16,14 +16,14 @@ from ledgerline.operators.running import Key, RunningSum, running_sums
 from ledgerline.operators.settlement import with_settlement
 from ledgerline.plans.common import LEDGER_VIEW_SQL, with_amounts
 from ledgerline.session import cut_lineage
-from ledgerline.settings import ADVANCE_WAY, DEFAULT_BUCKET_ROWS, DEFAULT_RESERVE
+from ledgerline.settings import ADVANCE_WAY, DEFAULT_RESERVE
 from ledgerline.sources.ledger import load_ledger, load_source
 
 # Settlement order: date, ledger side (text by bytes, NULL last), entry order.
 SETTLEMENT_ORDER = [Key("date"), Key("session"), Key("src_row")]
 
 
-def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
+def settlement_tracks_of(ledger: DataFrame, ranges: int | None = None,
                          all_balances: bool = True, unknown_as_zero: bool = False) -> DataFrame:
     """Every dated row with its running balances in settlement order.
 
@@ -41,17 +41,17 @@ def settlement_tracks_of(ledger: DataFrame, bucket_rows: int = DEFAULT_BUCKET_RO
         led = led.withColumn("signed", F.coalesce("signed", F.lit(0)))
     track = RunningSum("cum_along_with_sub", F.col("signed"), ("is_sub", "paid_track"))
     if not all_balances:
-        return running_sums(led, SETTLEMENT_ORDER, [track], bucket_rows)
+        return running_sums(led, SETTLEMENT_ORDER, [track], ranges)
     return running_sums(led, SETTLEMENT_ORDER, [
         RunningSum("cum", F.col("amount"), ("session", "way")),
         RunningSum("pl", F.col("signed")),
         RunningSum("cum_with_sub", F.col("signed"), ("is_sub",)),
         track,
-    ], bucket_rows)
+    ], ranges)
 
 
 def settled_ledger_of(ledger: DataFrame, reserve: int = DEFAULT_RESERVE,
-                      bucket_rows: int = DEFAULT_BUCKET_ROWS, materialize: bool = True,
+                      ranges: int | None = None, materialize: bool = True,
                       unknown_as_zero: bool = False) -> DataFrame:
     """Settlement tracks plus `settled_at` on reimbursed advances; recorded dates are ignored.
 
@@ -59,7 +59,7 @@ def settled_ledger_of(ledger: DataFrame, reserve: int = DEFAULT_RESERVE,
     the rows themselves); with `materialize`, the tracks are written once to
     the shared folder so the running sums are not computed three times.
     """
-    tracks = settlement_tracks_of(ledger, bucket_rows, all_balances=False, unknown_as_zero=unknown_as_zero)
+    tracks = settlement_tracks_of(ledger, ranges, all_balances=False, unknown_as_zero=unknown_as_zero)
     if materialize:
         tracks = cut_lineage(tracks)
     return with_settlement(tracks, "cum_along_with_sub", reserve)

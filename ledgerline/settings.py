@@ -11,7 +11,3 @@ EXPENSE_SESSION = "Expenditure"
 
 # Headroom in yen that book cash must keep before an advance can be repaid.
 DEFAULT_RESERVE = 180_000
-
-# Rows after which the running-sum operator cuts a date into another bucket,
-# so that no single task has to hold a hot date.
-DEFAULT_BUCKET_ROWS = 1_000_000

@@ -17,7 +17,7 @@ def test_running_pl_cash_on_odd_rows(spark, odd):
 def test_hot_dates_split_into_buckets(spark, medium):
     """Forcing tiny buckets splits every date; the sums must not change."""
     led = load_ledger(spark, medium)
-    out = B.running_pl_cash_of(led, bucket_rows=3).select("src_row", "date", "pl_all", "cash_all")
+    out = B.running_pl_cash_of(led, ranges=3).select("src_row", "date", "pl_all", "cash_all")
     assert_same(out, B.RUNNING_PL_CASH_SQL, medium)
 
 
@@ -43,7 +43,7 @@ def test_descending_and_grouped_hot_buckets(spark, odd):
     led = load_ledger(spark, odd).withColumn("v", F.col("amount"))
     order = [Key("date", desc=True), Key("session"), Key("src_row")]
     got = running_sums(led, order, [RunningSum("a", F.col("v")), RunningSum("b", F.col("v"), ("name",))],
-                       bucket_rows=2).select("src_row", "a", "b")
+                       ranges=2).select("src_row", "a", "b")
     rows = [k.sort() for k in order]
     wa = Window.orderBy(*rows).rowsBetween(Window.unboundedPreceding, 0)
     wb = Window.partitionBy("name").orderBy(*rows).rowsBetween(Window.unboundedPreceding, 0)
@@ -66,7 +66,7 @@ def test_period_sums_match_plain_windows(spark, odd):
         got = running_sums(led, order, [RunningSum("a", F.col("v"), (), ("y",)),
                                         RunningSum("b", F.col("v"), ("session",), ("m",)),
                                         RunningSum("c", F.col("v"), ("session",))],
-                           bucket_rows=3).select("src_row", "a", "b", "c")
+                           ranges=3).select("src_row", "a", "b", "c")
         rows = [k.sort() for k in order]
         cols = []
         for name, part in (("a", ["y"]), ("b", ["session", "m"]), ("c", ["session"])):

@@ -40,8 +40,8 @@ INTERIM = {
 
 
 def test_golden_interim(spark):
-    for bucket_rows in (1_000_000, 1):
-        rows = interim_ledger_of(golden_ledger(spark), bucket_rows=bucket_rows).collect()
+    for ranges in (None, 7):
+        rows = interim_ledger_of(golden_ledger(spark), ranges=ranges).collect()
         got = {r["src_row"]: (r["cum_all"], r["cum_year"], r["pl_all"], r["pl_year"], r["cash_all"], r["cash_year"])
                for r in rows}
         assert got == INTERIM
@@ -62,8 +62,8 @@ def test_golden_settlement(spark):
 
 
 def test_golden_final_ledger(spark):
-    for bucket_rows in (1_000_000, 1):
-        rows = FL.final_ledger_of(golden_ledger(spark), bucket_rows=bucket_rows).collect()
+    for ranges in (None, 7):
+        rows = FL.final_ledger_of(golden_ledger(spark), ranges=ranges).collect()
         got = {r["src_row"]: (r["date_paidat"], r["is_paid"], r["pl_total"], r["pl_year"], r["pl_yearmon"],
                               r["cash_total"], r["cash_year"], r["cash_yearmon"], r["unpaid_each"]) for r in rows}
         assert got == FINAL

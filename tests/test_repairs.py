@@ -23,7 +23,7 @@ from tests.golden import ledger_rows
 def books(small, tmp_path):
     """A copy of the smallest tables that a test may change."""
     for name in ("ledger_entries", "correction_log", "bank_snapshots"):
-        shutil.copy(os.path.join(small, f"{name}.parquet"), tmp_path)
+        shutil.copyfile(os.path.join(small, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 

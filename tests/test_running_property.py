@@ -6,7 +6,7 @@ from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerline.operators.running import Key, RunningSum, running_sums, with_buckets
+from ledgerline.operators.running import Key, RunningSum, in_ranges, running_sums
 from ledgerline.sources.ledger import load_ledger
 
 DAYS = [dt.date(2023, 12, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
@@ -34,7 +34,7 @@ def brute(rows, desc, part, period):
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(row, min_size=1, max_size=25), st.booleans(), st.integers(1, 4))
-def test_running_sums_match_brute_force(spark, rows, desc, bucket_rows):
+def test_running_sums_match_brute_force(spark, rows, desc, ranges):
     data = [{"src_row": i + 2, "date": d, "side": s, "v": v,
              "year": d.strftime("%Y") if d else None} for i, (d, s, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "src_row BIGINT, date DATE, side STRING, v BIGINT, year STRING")
@@ -42,7 +42,7 @@ def test_running_sums_match_brute_force(spark, rows, desc, bucket_rows):
     got = running_sums(df, order, [RunningSum("all", F.col("v")),
                                    RunningSum("per_side", F.col("v"), ("side",)),
                                    RunningSum("side_year", F.col("v"), ("side",), ("year",))],
-                       bucket_rows=bucket_rows).collect()
+                       ranges=ranges).collect()
     want_all = brute(data, desc, [], [])
     want_side = brute(data, desc, ["side"], [])
     want_year = brute(data, desc, ["side"], ["year"])
@@ -52,15 +52,12 @@ def test_running_sums_match_brute_force(spark, rows, desc, bucket_rows):
         assert r["side_year"] == want_year[r["src_row"]]
 
 
-def test_buckets_are_even_and_few(spark, tables_root):
-    ledger = load_ledger(spark, f"{tables_root}/sf0.1")
-    order = ["date", "way", "session", "purpose", "type", "category", "src_row"]
-    sizes = with_buckets(ledger, order, bucket_rows=50).groupBy("date", "_block").count()
-    found = sizes.agg(F.max("count"), F.count("*"), F.sum("count"), F.countDistinct("date")).first()
-    largest, buckets, rows, dates = found
-    assert rows == ledger.count()
-    assert largest <= 100
-    assert buckets <= 2 * rows / 50 + dates
+def test_ranges_are_even_and_cut_hot_dates(spark, tables_root):
+    ledger = load_ledger(spark, f"{tables_root}/sf0.01").withColumn("date", F.lit(DAYS[0]))  # one date for all rows
+    sizes = in_ranges(ledger, ["date", "way", "session", "src_row"], 20).groupBy("_range").count()
+    largest, ranges, rows = sizes.agg(F.max("count"), F.count("*"), F.sum("count")).first()
+    assert (ranges, rows) == (20, ledger.count())
+    assert largest <= 2 * rows / 20
 
 
 def test_rows_are_shuffled_once(spark, small):
