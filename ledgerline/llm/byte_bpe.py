@@ -80,6 +80,7 @@ class ByteBpe:
         # A space only ever opens a piece, so text cut before its spaces has the same pieces,
         # unless white space stands in a row.
         self._parts = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
+        self._spaced = regex.compile(r"\s\s")
         self._cache = BoundedCache(self._part)
 
     def _part(self, part: str) -> bytes:
@@ -91,7 +92,7 @@ class ByteBpe:
         return np.array([known] if known is not None else merge_pairs(raw, self.ranks), "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        if "  " in text:
+        if self._spaced.search(text):
             parts = self._parts.findall(text)
         else:
             first, *rest = text.split(" ")

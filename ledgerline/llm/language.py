@@ -8,7 +8,6 @@ if it raises the likelihood by more than a penalty that grows with the text.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -16,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ SMOOTHING = 0.5
 ROUNDS = 8
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 1 << 16
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 def _letters(text: str) -> str:

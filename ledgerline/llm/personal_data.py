@@ -26,7 +26,8 @@ SAMPLE_DOCUMENTS = 8_000
 PRECISION = 0.95
 CONTEXT = 32
 LIKE_KNOWN = 0.2
-FEWEST = 5
+#: How many candidates of its own outweigh what candidates of all kinds say about a kind.
+PRIOR = 4
 
 Span = tuple[int, int, str]
 
@@ -156,17 +157,17 @@ def training_rows(text: str) -> list[tuple[list[float], bool | None]]:
 def resolved(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Labels `y` with 0 or 1 for each unknown one (nan), by likeness to the known personal candidates of its kind.
 
-    Known and unknown candidates weigh the same in all, so a score tells how dense
-    the known ones are at that format and context, however frequent either are.
+    Known and unknown candidates weigh about the same in all, so a score tells how
+    dense the known ones are at that format and context, however frequent either are.
     """
     y = y.copy()
     for kind in np.unique(x[:, 0]):
         known, unknown = (x[:, 0] == kind) & (y == 1), (x[:, 0] == kind) & np.isnan(y)
-        if known.sum() < FEWEST or not unknown.any():
+        if not known.any() or not unknown.any():
             y[unknown] = 0
             continue
         both = known | unknown
-        weight = np.where(known, unknown.sum() / known.sum(), 1.0)
+        weight = np.where(known, unknown.sum() / (known.sum() + PRIOR), 1.0)
         trees = BoostedTrees().fit(x[both], known[both].astype(float), weight[both])
         y[unknown] = trees.predict(x[unknown]) >= LIKE_KNOWN
     return y
@@ -207,7 +208,8 @@ def fit_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Each kind has an equal share of them, drawn from the documents that may hold
     candidates of it, so rare kinds are learned too. A quarter of the candidates is
     held out. A kind counts from the lowest score at which that quarter has the
-    wanted precision, and not at all if it holds fewer than five personal ones.
+    wanted precision. The fewer candidates of the kind it holds, the more the precision
+    over all kinds counts in that.
     """
     def candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -226,16 +228,16 @@ def fit_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     held = np.arange(len(y)) % 4 == 3
     trees = BoostedTrees().fit(x[~held], y[~held])
     score, thresholds = trees.predict(x[held]), {}
+    down = np.argsort(-score, kind="stable")
+    s, kinds, hit = score[down], x[held][down, 0], y[held][down]
+    overall = np.cumsum(hit) / np.arange(1, len(s) + 1)
+    last_of_score = np.append(s[1:] != s[:-1], True)[:len(s)]
     for i, kind in enumerate(KINDS):
-        own = x[held][:, 0] == i
-        if y[held][own].sum() < FEWEST:
-            continue
-        down = np.argsort(-score[own], kind="stable")
-        s, right = score[own][down], np.cumsum(y[held][own][down]) / np.arange(1, own.sum() + 1)
-        last_of_score = np.append(s[1:] != s[:-1], True)
+        own = kinds == i
+        right = (np.cumsum(hit * own) + PRIOR * overall) / (np.cumsum(own) + PRIOR)
         good = np.flatnonzero((right >= precision) & last_of_score & (s >= 0.5))
         if good.size:
-            below = s[good[-1] + 1:good[-1] + 2].sum()  # halfway to the next score, for candidates not seen here
+            below = s[good[-1] + 1:][own[good[-1] + 1:]][:1].sum()  # halfway to the next score, for candidates not seen here
             thresholds[kind] = max(0.5, float(s[good[-1]] + below) / 2)
     return PersonalDataModel(trees, thresholds)
 

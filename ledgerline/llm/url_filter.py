@@ -66,11 +66,21 @@ def _verdict(rule: Column, rules: Sequence[Rule]) -> Column:
     return out
 
 
+def _without_dots(place: Column) -> Column:
+    """A path without its ``.`` and ``..`` steps. Steps above the root are left out."""
+    steps = F.split(place, "/")
+    left = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.when(place.contains("/."), F.concat(
+        F.array_join(left, "/"), F.when(place.rlike(r"/\.{1,2}$"), F.lit("/")).otherwise(F.lit("")))).otherwise(place)
+
+
 def _address(url: Column) -> Column:
-    """One spelling for an address: host in lower case, no fragment, an empty path as ``/``."""
+    """One spelling for an address: host in lower case, no fragment, no ``..`` steps, an empty path as ``/``."""
     scheme = F.lower(F.regexp_extract(url, r"(?s)^(.*?)://", 1))
     query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
-    place = path(url)
+    place = _without_dots(path(url))
     return F.concat(scheme, F.lit("://"), host(url), F.when(place == "", F.lit("/")).otherwise(place), query)
 
 
@@ -86,7 +96,8 @@ def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataF
     origin = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_replace(path(base), r"[^/]*$", "")
     to = F.replace(F.trim("to"), F.lit("&amp;"), F.lit("&"))
-    target = (F.when(to.contains("://"), to)
+    target = (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
+              .when(to.startswith("?") | to.startswith("#"), F.concat(origin, path(base), to))
               .when(to.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), to))
               .when(to.startswith("/"), F.concat(origin, to))
               .otherwise(F.concat(origin, F.when(folder == "", F.lit("/")).otherwise(folder), to)))
