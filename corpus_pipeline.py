@@ -34,7 +34,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
     rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
     found = queries.near_duplicate_documents(rows, "_row")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    kept = rows.join(found, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    kept = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
