@@ -157,7 +157,7 @@ class Page:
         for element, text, linked in self.blocks:
             if not self.aside[element]:
                 heading = self.tags[element] in ("h1", "h2", "h3")
-                fragment = 0 if heading or _SENTENCE.search(text) else 25
+                fragment = 0 if heading or len(text) > 25 and _SENTENCE.search(text) else 25
                 score[element] += len(text) - 3 * min(linked, len(text)) - fragment
         for i in range(len(score) - 1, 0, -1):
             score[self.parents[i]] += score[i]

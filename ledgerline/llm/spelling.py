@@ -49,7 +49,8 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
                 if len(seen) > COUNTED_AT_ONCE:
                     yield counted()
                     seen.clear()
-        yield counted()
+        if seen:
+            yield counted()
 
     parts = docs.select(text).where(F.col(text).isNotNull()).mapInPandas(count, "word string, n long")
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
@@ -92,7 +93,8 @@ def trie_neighbours(words: DataFrame) -> DataFrame:
     other, skipped = (edits == 0) & (letter > own), (edits == 0) & (letter == after) & (own != after)
     moves = F.array(*[F.struct(fits.alias("fits"), F.lit(steps).alias("steps"), F.lit(edit).alias("edit"))
                       for fits, steps, edit in ((letter == own, 1, 0), (other, 1, 1), (skipped, 2, 1))])
-    states = words.select("word", F.lit(0).alias("at"), F.xxhash64(F.lit("")).alias("node"), F.lit(0).alias("edits"))
+    states = words.select("word", F.lit(0).alias("at"), F.xxhash64(F.substring("word", 1, 0)).alias("node"),
+                          F.lit(0).alias("edits"))
     ends = []
     for depth in range(0 if deepest is None else deepest + 1):
         level = edges.where(F.col("depth") == depth).select("node", "letter", "child", "ahead")

@@ -1,74 +1,82 @@
 """Exact search for the highest integer inner products, without random access.
 
-Each dimension is a list of the vectors sorted by that component. All lists are
-read from the end that helps the query, to the same depth. What has been read
-gives each vector a lower and an upper bound of its score: an unread component
-lies between the list's far end and the last value read. Reading goes deeper
-until no vector outside a query's candidates can still qualify; only then are the
-candidates' scores worked out. Bounds of many queries are taken at once, as
-matrix products.
+Each dimension is a list of all vectors, sorted by the size of that component. The
+lists are read from their largest entries on, all to the same depth. What has been read
+gives each vector a lower and an upper bound of its score: its unread components are
+small, and they add at most their norm times the query's. Reading goes deeper until few
+vectors can still be among a query's best; only then are the scores of these worked out.
+Bounds of many queries are taken at once, as matrix products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEPTHS = (0.5, 1.0)
+#: Shares of the lists after which bounds are compared.
+DEPTHS = (0.75, 0.9, 0.97, 1.0)
+#: Share of all vectors whose scores are worked out sooner than the lists are read on.
+FEW = 1 / 16
 TILE = 256
 
 
+def possible_matches(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+                     depths: tuple[float, ...] = DEPTHS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some queries' positions and, for each of them, which vectors can be among its `k` best with another id."""
+    n = len(vectors)
+    sizes = np.abs(vectors)
+    largest = int(np.abs(queries).max(initial=0)) * int(sizes.max(initial=0)) * vectors.shape[1]
+    kind = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64  # exact sums
+    lists = np.sort(sizes, axis=0)
+    norms = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
+    # What each depth adds to the entries read, and the norm of what it leaves unread of each vector.
+    parts, rests, unread = [], [], np.ones(vectors.shape, bool)
+    for depth in depths:
+        new = unread & (sizes >= lists[n - int(np.ceil(n * depth))])
+        unread &= ~new
+        parts.append(np.where(new, vectors, 0).astype(kind).T)
+        rests.append(np.sqrt(np.where(unread, vectors.astype(np.float64) ** 2, 0).sum(axis=1)))
+    for at in range(0, len(queries), TILE):
+        tile = np.arange(at, min(at + TILE, len(queries)))
+        reached = np.zeros((len(tile), n), kind)
+        for part, rest in zip(parts, rests):
+            reached += queries[tile].astype(kind) @ part
+            # Rounded up, so that no bound is too tight.
+            slack = np.ceil(norms[tile, None] * rest * (1 + 1e-6)) if rest.any() else 0
+            own = query_ids[tile][:, None] == ids[None, :]
+            low = np.where(own, np.iinfo(np.int64).min if kind is np.int64 else -np.inf, reached - slack)
+            kth = np.partition(low, n - k, axis=1)[:, n - k] if k < n else low.min(axis=1)
+            inside = (reached + slack >= kth[:, None]) & ~own
+            done = (inside.sum(axis=1) <= max(4 * k, FEW * n)) | (part is parts[-1])
+            yield tile[done], inside[done]
+            tile, reached = tile[~done], reached[~done]
+            if not tile.size:
+                break
+
+
 def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
                  depths: tuple[float, ...] = DEPTHS) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query's position, vector's position, score) of each query's `k` best vectors with another id.
 
-    Ties go to the smaller id. `depths`: shares of the lists after which bounds are compared; the last is 1.
+    Ties go to the smaller id. The last of `depths` has to be 1.
     """
-    n, dims = vectors.shape
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * dims
-    kind = np.float32 if largest < 1 << 24 else np.float64 if largest < 1 << 53 else np.int64  # exact sums
-    order = np.argsort(vectors, axis=0, kind="stable")
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
-    ends = np.take_along_axis(vectors, order[[0, -1]], axis=0)
-    waiting, out = np.arange(len(queries)), []
-    for depth in depths:
-        read = n if depth >= 1 else int(np.ceil(n * depth))
-        if not waiting.size:
-            break
-        top, bottom = place >= n - read, place < read
-        edge_top = np.take_along_axis(vectors, order[[n - read]], axis=0)
-        edge_bottom = np.take_along_axis(vectors, order[[read - 1]], axis=0)
-        # Best and worst value of each component for positive weights (first) and negative ones (second).
-        best = np.where(top, vectors, edge_top).astype(kind), np.where(bottom, vectors, edge_bottom).astype(kind)
-        worst = np.where(top, vectors, ends[0]).astype(kind), np.where(bottom, vectors, ends[1]).astype(kind)
-        still = []
-        for at in range(0, len(waiting), TILE):
-            tile = waiting[at:at + TILE]
-            plus, minus = np.maximum(queries[tile], 0).astype(kind), np.minimum(queries[tile], 0).astype(kind)
-            upper = plus @ best[0].T + minus @ best[1].T
-            lower = upper if read == n else plus @ worst[0].T + minus @ worst[1].T
-            own = query_ids[tile][:, None] == ids[None, :]
-            low = np.where(own, np.iinfo(np.int64).min if kind is np.int64 else -np.inf, lower)
-            kth = np.partition(low, n - k, axis=1)[:, n - k] if k < n else low.min(axis=1)
-            inside = (upper >= kth[:, None]) & ~own
-            done = (inside.sum(axis=1) <= 4 * k) | (read == n)
-            still.append(tile[~done])
-            row, column = np.nonzero(inside & done[:, None])
-            score = np.einsum("ij,ij->i", queries[tile[row]], vectors[column])
-            first = np.lexsort((ids[column], -score, row))
-            row, column, score = row[first], column[first], score[first]
-            rank = np.arange(len(row)) - np.searchsorted(row, row)
-            keep = rank < k
-            out.append((tile[row[keep]], column[keep], score[keep]))
-        waiting = np.concatenate(still)
+    out = []
+    for tile, inside in possible_matches(queries, query_ids, vectors, ids, k, depths):
+        row, column = np.nonzero(inside)
+        score = np.einsum("ij,ij->i", queries[tile[row]], vectors[column])
+        first = np.lexsort((ids[column], -score, row))
+        row, column, score = row[first], column[first], score[first]
+        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+        out.append((tile[row[keep]], column[keep], score[keep]))
     return out
 
 
 def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int, scale: int = 64, key: str = "vec_id",
-                         value: str = "embedding", query_block: int = 4096, vector_block: int = 16384) -> DataFrame:
+                         value: str = "embedding", query_block: int = 16384, vector_block: int = 16384) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's `k` vectors of the highest integer inner product.
 
     Components count as floor(`scale` * x), x as a double. Ties go to the smaller
