@@ -1,4 +1,4 @@
-"""Chart data in long form: one row per (row or month, series) with its x and value.
+"""Chart data in long form: one row per (row or month, series) with its x and values.
 
 These are the tables behind the balance, track, settlement, position and
 year-over-year charts. Series labels print a missing part as 'NA'.
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import ledger as L
 from ledgerline.plans.balances import interim_ledger_of
-from ledgerline.plans.final import cash_months_of, final_ledger_of, monthly_cash_flow_of, monthly_pl_of
+from ledgerline.plans.final import cash_months_of, final_ledger_of, monthly_report_of
 from ledgerline.plans.reconcile import EXAMPLE_BANK_BALANCE, EXAMPLE_UNKNOWN, reconciled_ledger_of
 from ledgerline.plans.settlement import SETTLEMENT_TRACKS_BASE_SQL, settled_ledger_of, settlement_tracks_of
 from ledgerline.sources.ledger import load_ledger
@@ -27,7 +27,11 @@ def _long(df: DataFrame, keep: list[str], series: list[tuple]) -> DataFrame:
 
 
 def balance_series_of(interim: DataFrame, stage: str) -> DataFrame:
-    """The six interim balances per row, by month, labelled per side, year and measure."""
+    """The six interim balances by month, labelled per side, year and measure.
+
+    A month shows as much of a balance as a chart can: its first and last value and the
+    lowest and highest between them, in the order of booking.
+    """
     x = L.month_start("date")
     series = [
         (F.concat(L.na_text("session"), F.lit("_all")), x, F.col("cum_all"), None),
@@ -37,7 +41,11 @@ def balance_series_of(interim: DataFrame, stage: str) -> DataFrame:
         (F.concat(F.lit("PL_"), F.col("year")), x, F.col("pl_year"), None),
         (F.concat(F.lit("Cash_"), F.col("year")), x, F.col("cash_year"), None),
     ]
-    return _long(interim.withColumn("stage", F.lit(stage)), ["stage", "src_row"], series)
+    rows = _long(interim.withColumn("stage", F.lit(stage)), ["stage", "date", "src_row"], series)
+    at = F.struct("date", "src_row")
+    return rows.groupBy("stage", "series", "x").agg(
+        F.min_by("value", at).alias("first"), F.max_by("value", at).alias("last"),
+        F.min("value").alias("lowest"), F.max("value").alias("highest"))
 
 
 def balance_series(spark: SparkSession, root: str, bank_balance: int = EXAMPLE_BANK_BALANCE,
@@ -51,7 +59,7 @@ def balance_series(spark: SparkSession, root: str, bank_balance: int = EXAMPLE_B
 
 def track_series(spark: SparkSession, root: str) -> DataFrame:
     """Balance of each settlement track by booking date."""
-    tr = settlement_tracks_of(load_ledger(spark, root))
+    tr = settlement_tracks_of(load_ledger(spark, root), all_balances=False)
     return tr.select("src_row", F.col("date").alias("x"), L.series_label("is_sub", "paid_track").alias("series"),
                      F.col("cum_along_with_sub").alias("value"))
 
@@ -64,7 +72,11 @@ SELECT src_row, date AS x, coalesce(is_sub, 'NA') || ' ' || coalesce(paid_track,
 
 def settlement_series(spark: SparkSession, root: str) -> DataFrame:
     """Track balances against the booking date and, for reimbursed advances, the inferred date."""
-    st = settled_ledger_of(load_ledger(spark, root))
+    return settlement_series_of(settled_ledger_of(load_ledger(spark, root)))
+
+
+def settlement_series_of(st: DataFrame) -> DataFrame:
+    """`settlement_series` of a settled ledger."""
     label = L.series_label("is_sub", "paid_track")
     series = [
         (label, F.col("date"), F.col("cum_along_with_sub"), None),
@@ -93,12 +105,14 @@ def position_series(spark: SparkSession, root: str) -> DataFrame:
     return position_series_of(final_ledger_of(load_ledger(spark, root)))
 
 
+def year_over_year_series_of(report: DataFrame) -> DataFrame:
+    """The year-to-date balances of a monthly report, by month number."""
+    entries = F.array(*[F.struct(F.concat(F.lit(f"{label} "), F.col("year")).alias("series"), F.col("mon").alias("x"),
+                                 F.col(value).alias("value")) for label, value in (("pl", "pl_year"), ("cf", "cf_year"))])
+    return report.select(F.inline(entries))
+
+
 def year_over_year_series(spark: SparkSession, root: str) -> DataFrame:
-    """Year-to-date P&L and cash flow by month number, one series per year."""
+    """Year-to-date P&L and cash flow by month number, one series per year, for months that have both."""
     led = load_ledger(spark, root)
-    pl = monthly_pl_of(led).select(F.concat(F.lit("pl "), F.col("year")).alias("series"),
-                                   F.col("mon").alias("x"), F.col("pl_year").alias("value"))
-    cf = (monthly_cash_flow_of(cash_months_of(led)).where(F.col("yearmon_paidat").isNotNull())
-          .select(F.concat(F.lit("cf "), F.col("year_paidat")).alias("series"),
-                  F.col("mon_paidat").alias("x"), F.col("cf_year").alias("value")))
-    return pl.unionByName(cf)
+    return year_over_year_series_of(monthly_report_of(led, cash_months_of(led)))

@@ -30,6 +30,11 @@ def _stream(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return S.ledger_stream(spark, table)
 
 
+def _result(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A job's result table; empty if no file has arrived yet."""
+    return spark.read.schema(schema).parquet(table) if fs.exists(spark, table) else spark.createDataFrame([], schema)
+
+
 def incremental_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Append ledger rows not yet ingested to the canonical table; returns the table."""
     folder = job_folder(spark, "incremental_ingest", root)
@@ -48,13 +53,11 @@ def streaming_monthly_pl(spark: SparkSession, root: str) -> DataFrame:
     """Monthly P&L totals maintained from the streamed ledger."""
     folder = job_folder(spark, "streaming_monthly_pl", root)
     S.monthly_pl_stream(_stream(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/table").select("yearmon", "rows", "pl_mon")
+    return _result(spark, f"{folder}/table", "yearmon DATE, rows BIGINT, pl_mon BIGINT")
 
 
 def streaming_outstanding_advances(spark: SparkSession, root: str) -> DataFrame:
     """Per payer, open advances maintained from the streamed ledger."""
     folder = job_folder(spark, "streaming_outstanding_advances", root)
     S.outstanding_advances_stream(_stream(spark, root, folder), f"{folder}/table", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/table").select("name", "open_rows", "open_amount")
-
-
+    return _result(spark, f"{folder}/table", "name STRING, open_rows BIGINT, open_amount BIGINT")

@@ -76,7 +76,7 @@ def test_corrections_are_logged_once(spark, books):
     original, versions = load_source(spark, books), f"{job_folder(spark, 'correct_source', books)}/source"
     for _ in range(2):
         logged = publish.correct_source(spark, books).count() - before
-        latest = spark.read.parquet(f"{versions}/{fs.newest_dir(spark, versions)}")
+        latest = spark.read.parquet(f"{versions}/{fs.newest_table(spark, versions)}")
         assert 0 < logged == changed_rows(
             original, latest.select("src_row", F.col("substitution_paied").alias("new_flag"))).count()
 

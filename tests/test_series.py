@@ -1,7 +1,9 @@
-from pyspark.sql import functions as F
+import datetime as dt
 
 from ledgerline.plans import series as V
-from ledgerline.plans.final import final_ledger_of
+from ledgerline.plans.balances import interim_ledger_of
+from ledgerline.plans.final import cash_months_of, final_ledger_of, monthly_report_of
+from ledgerline.plans.settlement import settled_ledger_of
 from tests.compare import assert_same
 from tests.golden import golden_ledger
 
@@ -20,15 +22,34 @@ def test_position_series_golden(spark):
     assert (15, "cash") in by and by[(15, "cash")]["x"] is None
 
 
-def test_other_series_run(spark, small):
-    for fn in (V.balance_series, V.settlement_series, V.year_over_year_series):
-        df = fn(spark, small)
-        assert df.count() > 0
-        assert set(["series", "x", "value"]) <= set(df.columns)
+def test_balance_series_golden(spark):
+    out = V.balance_series_of(interim_ledger_of(golden_ledger(spark)), "before").collect()
+    by = {(r["series"], r["x"]): (r["first"], r["last"], r["lowest"], r["highest"]) for r in out}
+    assert len(by) == len(out)
+    assert by["PL_all", dt.date(2022, 11, 1)] == (210000, 180000, 180000, 210000)
+    assert by["PL_all", dt.date(2023, 2, 1)] == (189000, 170000, 170000, 189000)
+    assert by["Income_2023", dt.date(2023, 3, 1)] == (25000, 25000, 25000, 25000)
+    assert by["Cash_2024", dt.date(2024, 2, 1)] == (-40000, -40000, -40000, -40000)
+
+
+def test_settlement_series_golden(spark):
+    out = V.settlement_series_of(settled_ledger_of(golden_ledger(spark))).collect()
+    by = {(r["src_row"], r["axis"]): (r["series"], r["x"], r["value"]) for r in out}
+    assert by[3, "date"] == ("sub paid", dt.date(2022, 11, 10), -20000)
+    assert by[3, "settled_at"] == ("sub paid", dt.date(2022, 12, 31), -20000)
+    assert by[8, "settled_at"] == ("sub paid", dt.date(2023, 3, 31), -60000)
+    assert (15, "date") in by and (15, "settled_at") not in by
+
+
+def test_year_over_year_series_golden(spark):
+    led = golden_ledger(spark)
+    out = V.year_over_year_series_of(monthly_report_of(led, cash_months_of(led))).collect()
+    assert {(r["series"], r["x"]): r["value"] for r in out} == {
+        ("pl 2022", 11): 180000, ("cf 2022", 11): 200000, ("pl 2022", 12): 224000, ("cf 2022", 12): 224000,
+        ("pl 2023", 2): -54000, ("cf 2023", 2): -44000, ("pl 2023", 3): -44000, ("cf 2023", 3): -44000}
 
 
 def test_balance_series_stages(spark, small):
     df = V.balance_series(spark, small)
     assert {r["stage"] for r in df.select("stage").distinct().collect()} == {"before", "after"}
-    assert df.where(F.col("series") == "PL_all").count() == 2 * df.where(
-        (F.col("series") == "PL_all") & (F.col("stage") == "before")).count()
+    assert df.count() == df.select("stage", "series", "x").distinct().count()
