@@ -22,6 +22,8 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+#: How byte-level tokenizers split texts.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED = 700_000
 LONGEST_KEY = 64
 #: Characters outside Latin, Greek, Cyrillic and common punctuation, control characters, and the

@@ -8,15 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, language, packing, page_text, personal_data, quality, simhash, token_alignment
-from ledgerline.llm import token_counts, topk_search, url_filter, vector_dedup
+from ledgerline.llm import byte_bpe, language, packing, page_text, personal_data, pretokens, quality, simhash
+from ledgerline.llm import token_alignment, token_counts, topk_search, url_filter, vector_dedup
 from ledgerline.session import cut_lineage
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
-BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_PATTERN = pretokens.BYTE_LEVEL_PATTERN
 TOKEN_LIMIT = 2048
 URL_RULES = (
     url_filter.Rule("block", "net"),

@@ -13,43 +13,52 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
-from ledgerline.llm.pretokens import byte_characters
+from ledgerline.llm.byte_bpe import merge_pairs
+from ledgerline.llm.pretokens import BYTE_LEVEL_PATTERN, byte_characters
 from ledgerline.session import cut_lineage
 
 #: Pairs of tokens whose counts are broadcast, the commonest first; counts of others are joined.
 BROADCAST_PAIRS = 1_000_000
 TEXTS_AT_ONCE = 400
 PAIRS_AT_ONCE = 4_000_000
+_LONG_SPACE = re.compile(r"\s{10000}")
 _BYTE_PIECE = {f"<0x{b:02X}>": bytes([b]) for b in range(256)}
 
 
 class TokenPair:
     """Two tokenizers, by the contents of their files, and the bytes of each of their tokens.
 
-    The first is a byte-level file of the tokenizers library, the second a sentencepiece
-    model that writes a space before each text.
+    The first is a byte-level BPE file of the tokenizers library, whose ids have to follow
+    the order of its merges, the second a sentencepiece model that writes a space before each text.
     """
 
     def __init__(self, byte_level: bytes, pieces: bytes):
-        self.a = Tokenizer.from_str(byte_level.decode("utf-8"))
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        config = json.loads(byte_level)
+        vocabulary, of = config["model"]["vocab"], {c: b for b, c in enumerate(byte_characters())}
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in config["model"]["merges"]]
+        if config["pre_tokenizer"]["type"] != "ByteLevel" or config["normalizer"] or merged != sorted(merged):
+            raise ValueError("not a byte-level BPE file with ids in the order of merges")
+        self.ranks = ranks = {bytes(map(of.__getitem__, token)): i for token, i in vocabulary.items()}
+        # Without special tokens, their strings in a text are ordinary text.
+        self.a = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=pieces)
-        of = {c: b for b, c in enumerate(byte_characters())}
-        special = {x["id"]: x["content"].encode() for x in json.loads(byte_level)["added_tokens"]}
-        vocabulary = {i: token for token, i in self.a.get_vocab().items()}
-        self.a_bytes = [special.get(i) or bytes(map(of.__getitem__, vocabulary.get(i, "")))
-                        for i in range(1 + max(vocabulary))]
+        self.a_bytes = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [_BYTE_PIECE.get(x) or x.replace("▁", " ").encode() for x in names]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in xs]) for xs in (self.a_bytes, self.b_bytes))
@@ -57,15 +66,20 @@ class TokenPair:
         marks = ((self.a_bytes, ","), (self.a_bytes, "|"), (self.b_bytes, ","), (self.b_bytes, ";"))
         self.written = [f"{i}{mark}".encode() for tokens, mark in marks for i in range(len(tokens))]
 
+    def _byte_level(self, text: str) -> list[int]:
+        if not _LONG_SPACE.search(text):
+            return self.a.encode_ordinary(text)
+        # The library's own pattern matching runs out of stack here.
+        pieces = (x.encode() for x in regex.findall(BYTE_LEVEL_PATTERN, text))
+        return [i for x in pieces for i in ([self.ranks[x]] if x in self.ranks else merge_pairs(x, self.ranks))]
+
     def encode(self, texts: list[str]) -> list[tuple[list[int], list[int]]]:
-        """The ids of both tokenizers for each text; none if either's tokens don't spell a space and the text."""
-        spelt = [(" " + x) for x in texts]
+        """The ids of both tokenizers for each text; none if its tokens don't spell a space and the text."""
         out = []
-        for text, a, b in zip(spelt, self.a.encode_batch_fast(spelt, add_special_tokens=False),
-                              self.b.encode(texts, num_threads=1)):
-            raw, a = text.encode("utf-8"), a.ids
-            same = (len(raw) > 1 and b"".join(map(self.b_bytes.__getitem__, b)) == raw
-                    and b"".join(map(self.a_bytes.__getitem__, a)) == raw)
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, raw = self._byte_level(" " + text), f" {text}".encode()
+            # The first tokenizer never changes a text.
+            same = len(raw) > 1 and b"".join(map(self.b_bytes.__getitem__, b)) == raw
             out.append((a, b) if same else ([], []))
         return out
 
@@ -104,8 +118,8 @@ def _written_groups(pair: TokenPair, a: np.ndarray, b: np.ndarray, a_group: np.n
 def _aligned(pair: TokenPair, texts: list[str]) -> pd.DataFrame:
     coded = pair.encode(texts)
     n_a, n_b = np.array([len(a) for a, _ in coded]), np.array([len(b) for _, b in coded])
-    a = np.fromiter((i for ids, _ in coded for i in ids), np.int64, n_a.sum())
-    b = np.fromiter((i for _, ids in coded for i in ids), np.int64, n_b.sum())
+    a = np.fromiter(chain.from_iterable(ids for ids, _ in coded), np.int64, n_a.sum())
+    b = np.fromiter(chain.from_iterable(ids for _, ids in coded), np.int64, n_b.sum())
     a_stop, b_stop = np.cumsum(n_a), np.cumsum(n_b)
     digests, n_groups = [""] * len(texts), np.zeros(len(texts), np.int64)
     if len(a):

@@ -4,12 +4,13 @@ import hashlib
 from collections import Counter
 
 import pytest
+import regex
 
 from ledgerline.llm import queries
 from ledgerline.llm.token_alignment import TokenPair, aligned_tokens
 
 TEXTS = ["The cat sat.", "The cat sat.", "Straße  über\n\nBrücken", "日本語 text <|endoftext|> </s>", "", None, " lead", "ﬁ ½ é",
-         "a" * 3000, "The dog sat on the cat."]
+         "a" * 3000, "x" + " " * 20_000 + "\n" * 300 + "y", "The dog sat on the cat."]
 
 
 def groups_of(pair, text):
@@ -33,6 +34,14 @@ def groups_of(pair, text):
     return groups
 
 
+def test_long_white_space_has_the_same_tokens_as_short():
+    pair = TokenPair(*(open(queries.tokenizer_file(f), "rb").read() for f in (queries.BYTE_TOKENIZER, queries.PIECE_TOKENIZER)))
+    text = "a \n b" + " " * 9_000 + "it's \xa0 x"
+    assert regex.search(r"\s{9000}", text) and pair._byte_level(text + " " * 20_000)[:60] == pair._byte_level(text)[:60]
+    (a, b), = pair.encode([" " * 1_500_000])
+    assert b"".join(pair.a_bytes[i] for i in a) == b" " * 1_500_001 == b"".join(pair.b_bytes[i] for i in b)
+
+
 @pytest.mark.parametrize("broadcast_pairs", [1_000_000, 5])
 def test_alignment_equals_a_walk(spark, broadcast_pairs):
     files = queries.tokenizer_file(queries.BYTE_TOKENIZER), queries.tokenizer_file(queries.PIECE_TOKENIZER)
