@@ -45,8 +45,8 @@ def incremental_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_running_ledger(spark: SparkSession, root: str) -> DataFrame:
     """All-time running P&L and cash per row, kept current from the streamed ledger."""
     folder = job_folder(spark, "streaming_running_ledger", root)
-    S.running_ledger_stream(_stream(spark, root, folder), f"{folder}/rows", f"{folder}/checkpoint")
-    return S.running_ledger_view(spark, f"{folder}/rows")
+    S.running_ledger_stream(_stream(spark, root, folder), f"{folder}/balances", f"{folder}/checkpoint")
+    return S.running_ledger_view(spark, f"{folder}/balances")
 
 
 def streaming_monthly_pl(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,9 @@ folder, so a stopped job resumes where it left off, and writes through
 after a failure replaces its own output instead of adding to it.
 
 - ``ingest_stream``: appends rows not yet ingested to the canonical table.
-- ``running_ledger_stream``: keeps the stored rows current; per-row running
-  balances are derived from them with the bucketed running sum, so a
-  back-dated row revises every later row.
+- ``running_ledger_stream``: keeps running balances within each day, and each day's
+  totals. A batch works out anew only the days that it adds rows to. A back-dated
+  row revises every later row through the totals, when the balances are read.
 - ``monthly_pl_stream``: a stateful aggregation per booking month with no
   watermark, so late rows revise earlier months and none is dropped. The
   state holds one row per month.
@@ -19,11 +19,13 @@ after a failure replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ledger as L
-from ledgerline.plans.balances import running_pl_cash_of
+from ledgerline.operators.running import RunningSum, running_sums, small_running_sums
+from ledgerline.plans.balances import BOOKING_ORDER
+from ledgerline.plans.common import with_amounts
 from ledgerline.sinks import fs
 from ledgerline.sources.ledger import canonical_columns
 from ledgerline.sources.tables import SOURCE_LEDGER_SCHEMA
@@ -101,19 +103,52 @@ def ingest_stream(stream: DataFrame, target: str, checkpoint: str, available_now
         lambda df, bid: append_new_rows(df, bid, target, columns)), checkpoint, available_now)
 
 
+def revise_days(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Work out the balances within each day that batch `batch_id` added rows to.
+
+    They are stored as the batch's own version of those days. The days' totals are
+    written last and name the version to read, so a stop in between leaves the days as they were.
+    """
+    rows = _read_table(spark, f"{store}/rows").where(F.col("batch") <= batch_id)
+    days = rows.where(F.col("batch") == batch_id).select("date").distinct()
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return
+    # The range filter reaches the Parquet scan; the days are bounded by the calendar.
+    touched = with_amounts(rows.where(F.col("date").between(first, last)).join(F.broadcast(days), "date", "left_semi"))
+    within = running_sums(touched.select("src_row", "date", "signed", "cash"), BOOKING_ORDER, [
+        RunningSum("pl_day", F.col("signed"), (), ("date",)), RunningSum("cash_day", F.col("cash"), (), ("date",))])
+    within.select("src_row", "date", "pl_day", "cash_day").write.mode("overwrite").parquet(f"{store}/days/batch={batch_id}")
+    totals = touched.groupBy("date").agg(L.strict_sum("signed").alias("pl"), L.strict_sum("cash").alias("cash"))
+    totals.write.mode("overwrite").parquet(f"{store}/totals/batch={batch_id}")
+
+
 def running_ledger_stream(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
-    """Keep the stored ledger current; balances come from `running_ledger_view`."""
-    from ledgerline.sources.ledger import LEDGER_COLUMNS
+    """Keep the rows at `store` and the balances within their days current; `running_ledger_view` reads them."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(batch, batch_id, f"{store}/rows", INGEST_COLUMNS)
+        revise_days(batch.sparkSession, store, batch_id)
 
-    return ingest_stream(stream, store, checkpoint, available_now, LEDGER_COLUMNS)
+    return _run(stream.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def running_ledger_view(spark: SparkSession, store: str) -> DataFrame:
-    """All-time running P&L and cash per stored row, back-dated rows included."""
-    from ledgerline.sources.ledger import LEDGER_COLUMNS
+    """All-time running P&L and cash per stored row, back-dated rows included.
 
-    led = read_ingested(spark, store, LEDGER_COLUMNS)
-    return running_pl_cash_of(led).select("src_row", "pl_all", "cash_all")
+    Each row's balance within its day is added to the total of the days before, so
+    reading neither sorts nor shuffles the rows.
+    """
+    totals, rows = _read_table(spark, f"{store}/totals"), _read_table(spark, f"{store}/days")
+    if totals is None:
+        return spark.createDataFrame([], "src_row BIGINT, pl_all BIGINT, cash_all BIGINT")
+    latest = totals.groupBy("date").agg(F.max_by(F.struct("batch", "pl", "cash"), "batch").alias("_day")).select("date", "_day.*")
+    through = small_running_sums(latest, ["date"], [RunningSum("pl_before", F.col("pl")), RunningSum("cash_before", F.col("cash"))])
+    by_day = Window.orderBy("date")
+    before = through.select("date", "batch", *[F.lag(c, 1, 0).over(by_day).alias(c) for c in ("pl_before", "cash_before")])
+    # One row for each day, so the table is bounded by the calendar.
+    return rows.join(F.broadcast(before), ["date", "batch"]).select(
+        "src_row", (F.col("pl_before") + F.col("pl_day")).alias("pl_all"),
+        (F.col("cash_before") + F.col("cash_day")).alias("cash_all"))
 
 
 def _overwrite(df: DataFrame, batch_id: int, target: str) -> None:

@@ -88,3 +88,16 @@ def test_replayed_batch_adds_nothing(spark, small):
     out = S.read_ingested(spark, target, S.INGEST_COLUMNS)
     dated = src.where(F.col("date").isNotNull()).count()
     assert out.count() == dated == out.select("src_row").distinct().count()
+
+
+def test_back_dated_row_rewrites_one_day(spark, small):
+    src = read_source_ledger(spark, table_path(small, "ledger_entries")).where(F.col("date").isNotNull())
+    late = src.agg(F.max("src_row")).first()[0]
+    store = tempfile.mkdtemp(prefix="ledgerline-days-")
+    for batch, rows in enumerate([src.where(F.col("src_row") < late), src]):
+        S.append_new_rows(rows, batch, f"{store}/rows", S.INGEST_COLUMNS)
+        S.revise_days(spark, store, batch)
+    day = src.where(F.col("src_row") == late).first()["date"]
+    assert [r["date"] for r in spark.read.parquet(f"{store}/totals/batch=1").collect()] == [day]
+    assert [r["date"] for r in spark.read.parquet(f"{store}/days/batch=1").select("date").distinct().collect()] == [day]
+    assert_same(S.running_ledger_view(spark, store), "SELECT src_row, pl_all, cash_all FROM (" + RUNNING_PL_CASH_SQL + ")", small)
