@@ -47,10 +47,10 @@ def test_audit_matches_sql(spark, odd):
         assert_same(fn(spark, odd), sql, odd)
 
 
-def test_copy_numbers_with_small_blocks(spark, odd):
+def test_copy_numbers_of_large_groups(spark, odd):
     from ledgerline.operators.matching import copy_numbers
     from ledgerline.sources.ledger import SOURCE_MATCH_COLUMNS, dated, load_source
-    out = copy_numbers(dated(load_source(spark, odd)), SOURCE_MATCH_COLUMNS, block=50)
+    out = copy_numbers(dated(load_source(spark, odd)), SOURCE_MATCH_COLUMNS, large=2)
     assert_same(out.select("src_row", "first_src_row", "copy_no"), A.FIRST_SOURCE_MATCH_SQL, odd)
 
 
