@@ -27,6 +27,8 @@ SMOOTHING = 0.5
 ROUNDS = 8
 CACHED_WORDS = 300_000
 WORDS_AT_ONCE = 1 << 16
+# Texts below this familiarity are in no learned language, or in none at all.
+FAMILIAR_FROM = 0.5
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -59,7 +61,7 @@ class LanguageModel:
     _scores: list[np.ndarray] = field(default_factory=list, repr=False)
 
     def _score(self, words: Sequence[str]) -> np.ndarray:
-        """The log-likelihood of each word in each language; NaN for a word without letters."""
+        """The log-likelihood of each word in each language, NaN for a word without letters, and its letters."""
         codes, sizes = trigrams(words)
         scores = np.full((len(words), len(self.languages)), np.nan)
         if len(codes):
@@ -67,10 +69,15 @@ class LanguageModel:
             row[np.append(self.grams, -1)[row] != codes] = len(self.grams)
             some = sizes > 0
             scores[some] = np.add.reduceat(self.table[row], (np.cumsum(sizes) - sizes)[some])
-        return scores
+        return np.column_stack([scores, sizes])
 
-    def predict(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the share of each language, and whether it has any letters."""
+    def _familiarity(self, per_letter: np.ndarray) -> np.ndarray:
+        """0 for the log-likelihood of trigrams that were never seen, 1 for that of the texts learned from."""
+        unseen, typical = self.table[-1].max(), (np.exp(self.table) * self.table).sum(axis=0).min()
+        return (per_letter - unseen) / max(typical - unseen, 1e-9)
+
+    def predict(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the share of each language, whether it has any letters, and how familiar its words are."""
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
             self._scores.clear()
@@ -86,15 +93,19 @@ class LanguageModel:
             self._scores.append(self._score(some))
         shares = np.zeros((len(sizes), len(self.languages)))
         if not places:
-            return shares, np.zeros(len(sizes), bool)
+            return shares, np.zeros(len(sizes), bool), np.zeros(len(sizes))
         self._scores = [np.concatenate(self._scores)]
-        scores, count = self._scores[0][places], np.array(counts, np.float64)
+        found, count = self._scores[0][places], np.array(counts, np.float64)
+        scores, letters = found[:, :-1], found[:, -1]
         lettered = ~np.isnan(scores[:, 0])
         text_of = np.repeat(np.arange(len(sizes)), sizes)[lettered]
+        familiar = np.zeros(len(sizes))
         if len(text_of):
             some, place = np.unique(text_of, return_inverse=True)
             shares[some] = mixtures(scores[lettered], count[lettered], place)
-        return shares, np.bincount(text_of, minlength=len(sizes)) > 0
+            best, n = scores[lettered].max(axis=1), count[lettered]
+            familiar[some] = self._familiarity(np.bincount(place, best * n) / np.bincount(place, letters[lettered] * n))
+        return shares, np.bincount(text_of, minlength=len(sizes)) > 0, familiar
 
 
 def _fit(likelihood: np.ndarray, count: np.ndarray, starts: np.ndarray, sizes: np.ndarray, among: np.ndarray):
@@ -181,26 +192,29 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
-    """A struct column for `docs`: lang, the language of the largest share, and score, that share.
+    """A struct column for `docs`: lang, the language of the largest share, score, that share, and familiar.
 
-    A text that is null or has no letters gets lang ``und`` and score 0. Equal
+    `familiar` is about 1 for text like that learned from and about 0 for letters in an order
+    never seen; below `FAMILIAR_FROM`, `lang` is only the least unlikely language. A text that
+    is null or has no letters gets lang ``und``, score 0 and familiar 0. Equal
     shares go to the language first in the alphabet. The model is broadcast; its
     size is bounded by its sample.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, familiar double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], dtype=object)
         for texts in batches:
             if not known.languages:
-                yield pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
+                yield pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "familiar": 0.0})
                 continue
             parts = [known.predict(texts.iloc[i:i + 500].tolist()) for i in range(0, len(texts), 500)]
             share = np.vstack([p[0] for p in parts]) if parts else np.zeros((0, len(known.languages)))
             lettered = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, bool)
+            familiar = np.concatenate([p[2] for p in parts]) if parts else np.zeros(0)
             yield pd.DataFrame({"lang": names[np.where(lettered, share.argmax(axis=1), -1)],
-                                "score": np.where(lettered, share.max(axis=1).clip(0, 1), 0.0)})
+                                "score": np.where(lettered, share.max(axis=1).clip(0, 1), 0.0), "familiar": familiar})
 
     return predicted(F.col(text))

@@ -46,3 +46,14 @@ def test_kinds_with_few_examples_count_too(spark):
     texts += [f"Card {4000000000000002} for order {i}." for i in range(3)]
     docs = spark.createDataFrame([(i, x) for i, x in enumerate(texts)], "doc_id long, text string")
     assert "card" in fit_personal_data(docs).thresholds
+
+
+def test_texts_of_no_learned_language_are_unfamiliar(spark, small):
+    docs = queries.read(spark, small, "documents")
+    model = language.fit_languages(docs)
+    # Made up for the test: Russian, letters in random order, no letters and no text.
+    strange = ["Это предложение на другом языке", "xqzv kjwq vvxz qjkx zzwv pqxj", "12 + 3", None]
+    shares, lettered, familiar = model.predict(strange)
+    assert lettered.tolist() == [True, True, False, False] and (familiar < language.FAMILIAR_FROM).all()
+    known = docs.select("lang", language.language_of(docs, model).alias("found")).where("lang is not null and found.lang <> 'und'")
+    assert known.where(known["found.familiar"] < language.FAMILIAR_FROM).isEmpty()
