@@ -20,9 +20,9 @@ def good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Leaves out documents that hold no words of any language."""
+    """Leaves out documents in none of the languages that the labelled ones are in, and those of no language."""
     found = language.language_of(docs, language.fit_languages(docs))
-    return docs.where(found["lang"] != language.UNKNOWN)
+    return docs.where(found["familiar"] >= language.FAMILIAR_FROM)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
