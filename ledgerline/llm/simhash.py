@@ -118,6 +118,23 @@ def _linked(radius: int, short: int = 12):
     return link
 
 
+def _dealt(nodes: DataFrame, radius: int, block: int) -> DataFrame:
+    """(table, key, pair, id, print): each fingerprint in all pairs of blocks of the buckets that it shares with others."""
+    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in covering_masks(radius)])
+    met = (nodes.select("_node", "_print", F.posexplode(masks).alias("table", "mask"))
+           .select("table", F.col("_print").bitwiseAND(F.col("mask")).alias("key"),
+                   F.col("_node").alias("id"), F.col("_print").alias("print")))
+    sizes = met.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    own = F.expr("pmod(xxhash64(print), blocks)").cast("int")
+    # Block i meets block j in the group numbered by both.
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
+                        lambda j: (F.least(j, "own") * F.col("blocks") + F.greatest(j, "own")).cast("int"))
+    # Spark expects no more rows here than there are fingerprints. The hint keeps it from broadcasting them.
+    return (met.join(sizes.hint("merge"), ["table", "key"]).withColumn("blocks", blocks).withColumn("own", own)
+            .select("table", "key", F.explode(pairs).alias("pair"), "id", "print"))
+
+
 def near_duplicates(prints: DataFrame, key: str, value: str, radius: int = MAX_BITS,
                     block: int = BUCKET_BLOCK) -> DataFrame:
     """(key, fingerprint, component_id) for each row of `prints`.
@@ -132,18 +149,7 @@ def near_duplicates(prints: DataFrame, key: str, value: str, radius: int = MAX_B
     """
     rows = prints.select(F.col(key).alias("_id"), F.col(value).alias("_print")).where(F.col("_id").isNotNull())
     nodes = cut_lineage(rows.groupBy("_print").agg(F.min("_id").alias("_node")))
-    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in covering_masks(radius)])
-    met = (nodes.select("_node", "_print", F.posexplode(masks).alias("table", "mask"))
-           .select("table", F.col("_print").bitwiseAND(F.col("mask")).alias("key"),
-                   F.col("_node").alias("id"), F.col("_print").alias("print")))
-    sizes = met.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    blocks = F.ceil(F.col("n") / block).cast("int")
-    own = F.expr("pmod(xxhash64(print), blocks)").cast("int")
-    # Block i meets block j in the group numbered by both.
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda j: (F.least(j, "own") * F.col("blocks") + F.greatest(j, "own")).cast("int"))
-    dealt = (met.join(sizes, ["table", "key"]).withColumn("blocks", blocks).withColumn("own", own)
-             .select("table", "key", F.explode(pairs).alias("pair"), "id", "print"))
+    dealt = _dealt(nodes, radius, block)
     links = (dealt.repartition("table", "key", "pair").sortWithinPartitions("table", "key", "pair")
              .mapInPandas(_linked(radius), "a long, b long"))
     found = connected_components(links, "a", "b")

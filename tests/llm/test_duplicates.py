@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import simhash, topk_search, vector_dedup
 from ledgerline.llm.components import connected_components
+from ledgerline.session import cut_lineage
 
 
 def smallest_reachable(nodes, links):
@@ -49,6 +50,13 @@ def test_fingerprint_links_equal_brute_force(spark):
     assert simhash.near_duplicates(table.limit(0), "doc_id", "print").count() == 0
 
 
+def test_fingerprints_are_not_broadcast(spark):
+    """Each one has a row in every table, which is far more than its stored size tells."""
+    nodes = cut_lineage(spark.range(1000).select(F.col("id").alias("_node"), F.xxhash64("id").alias("_print")))
+    plan = simhash._dealt(nodes, 4, 4000)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fingerprints_of_odd_texts():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n\t") == 0
     assert simhash.fingerprint("One  TWO\nthree") == simhash.fingerprint("one two three") != 0
