@@ -61,7 +61,7 @@ def test_ranges_are_even_and_cut_hot_dates(spark, tables_root):
 
 
 def test_rows_are_shuffled_once(spark, small):
-    """With automatic broadcasts off, one exchange carries the columns of the rows."""
+    """The rows are shuffled when they are stored in ranges; reading the sums shuffles none of their columns."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -69,7 +69,7 @@ def test_rows_are_shuffled_once(spark, small):
         ledger = load_ledger(spark, small).withColumn("y", F.year("date"))
         plan = running_sums(ledger, ["date", "session", "src_row"], sums)._jdf.queryExecution().executedPlan()
         nodes = [n for n in physical_nodes(plan.initialPlan()) if n.nodeName() == "Exchange"]
-        assert sum("details#" in n.output().mkString(",") for n in nodes) == 1
+        assert sum("details#" in n.output().mkString(",") for n in nodes) == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
