@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import ledger as L
-from ledgerline.plans.settlement import SETTLED_BASE_SQL, settled_ledger_of
+from ledgerline.plans.settlement import SETTLED_BASE_SQL, SETTLEMENT_COLUMNS, settled_ledger_of
 from ledgerline.session import job_folder
 from ledgerline.settings import DEFAULT_RESERVE
 from ledgerline.sources.ledger import ledger_from_source, load_source
@@ -28,7 +28,8 @@ def double_entry_journal_of(source: DataFrame, reserve: int = DEFAULT_RESERVE) -
     to its payer until the bank pays it back, on the inferred settlement date, which
     is NULL if the balance never covers it.
     """
-    rows = settled_ledger_of(ledger_from_source(source.dropna(subset=list(NEEDED))), reserve)
+    ledger = ledger_from_source(source.dropna(subset=list(NEEDED)))
+    rows = settled_ledger_of(ledger.select(*SETTLEMENT_COLUMNS, "name", "category"), reserve)
     advance = L.is_advance("way")
 
     def line(entry: str, kind: Column | str, account: Column, day: str, amount: Column) -> Column:

@@ -14,7 +14,7 @@ from ledgerline.operators import reconcile as R
 from ledgerline.operators.running import RunningSum, running_sums, small_running_sums
 from ledgerline.plans.bank import latest_reading, load_bank, utc_date
 from ledgerline.plans.reconcile import EXAMPLE_BANK_BALANCE
-from ledgerline.plans.settlement import cash_dates_of, settled_ledger_of
+from ledgerline.plans.settlement import SETTLEMENT_COLUMNS, cash_dates_of, settled_ledger_of
 from ledgerline.session import cut_lineage
 from ledgerline.settings import DEFAULT_RESERVE, EXPENSE_SESSION
 from ledgerline.sources.ledger import load_ledger
@@ -36,7 +36,8 @@ def monthly_paid_cash_flow_of(ledger: DataFrame, reserve: int = DEFAULT_RESERVE)
     An advance counts in the month that could first afford it. Those that no
     month could afford are one group without a month.
     """
-    paid = cash_dates_of(settled_ledger_of(ledger, reserve, unknown_as_zero=True)).where(F.col("is_paid") == "paid")
+    settled = settled_ledger_of(ledger.select(SETTLEMENT_COLUMNS), reserve, unknown_as_zero=True)
+    paid = cash_dates_of(settled).where(F.col("is_paid") == "paid")
     return _by_month(paid, L.month_start("date_paidat"), "cf")
 
 
@@ -71,9 +72,9 @@ FROM months
 
 def reconciled_monthly_report_of(ledger: DataFrame, bank_balance: int, reserve: int = DEFAULT_RESERVE) -> DataFrame:
     """Monthly P&L beside monthly cash flow once the reimbursement flags agree with the bank balance."""
-    ledger = ledger.withColumn("amount", F.coalesce("amount", F.lit(0)))
+    ledger = ledger.select(*SETTLEMENT_COLUMNS, "name").withColumn("amount", F.coalesce("amount", F.lit(0)))
     flips = cut_lineage(R.reconcile_flips_of(ledger, bank_balance, unknown="skip"))
-    settled = settled_ledger_of(R.apply_flips(ledger, flips), reserve, unknown_as_zero=True)
+    settled = settled_ledger_of(R.apply_flips(ledger.drop("name"), flips), reserve, unknown_as_zero=True)
     rows = cash_dates_of(settled)
     booked = _by_month(rows, L.month_start("date"), "pl").select("yearmon", "pl_mon", "pl_total")
     moved = _by_month(rows, L.month_start("date_paidat"), "cf").select("yearmon", "cf_mon", "cf_total")
