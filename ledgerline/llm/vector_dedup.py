@@ -23,7 +23,6 @@ from pyspark.sql.types import BinaryType, FloatType
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.runs import complete_groups, group_bounds
-from ledgerline.llm.sampling import bounded_sample
 from ledgerline.session import cut_lineage
 
 SIMILARITY = 0.95
@@ -31,7 +30,6 @@ RECALL = 0.995
 CODE_BITS = 60
 WINDOWS = tuple(1 << i for i in range(5, 10))
 MOST_PASSES = 200
-SAMPLE_VECTORS = 2_000
 BLOCK_BYTES = 1 << 25
 TILE = 1_000
 ROW_COST = 5_000  # comparisons that take as long as coding, sorting and reading a row
@@ -119,9 +117,17 @@ def _coded(vectors: DataFrame, passes: int, centres: dict[int, np.ndarray], seed
 
 
 def _centres(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """The mean direction for each number of dimensions, from a bounded sample; hyperplanes go through it."""
-    rows = bounded_sample(vectors.select("dims", "packed"), SAMPLE_VECTORS).toPandas()
-    return {int(dims): _units(part["packed"], int(dims)).mean(axis=0) for dims, part in rows.groupby("dims")}
+    """The mean direction of all vectors for each number of dimensions; hyperplanes go through it."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for dims, part in batch.groupby("dims"):
+                total = _units(part["packed"], int(dims)).sum(axis=0)
+                yield pd.DataFrame({"dims": dims, "rows": len(part), "place": np.arange(int(dims)), "total": total})
+
+    means = (vectors.select("dims", "packed").mapInPandas(sums, "dims int, rows long, place int, total double")
+             .groupBy("dims", "place").agg((F.sum("total") / F.sum("rows")).alias("mean")).toPandas())
+    # Rounded, since the order in which rows are added up may differ from run to run.
+    return {int(dims): part.sort_values("place")["mean"].to_numpy().round(9) for dims, part in means.groupby("dims")}
 
 
 def _plan_passes(vectors: DataFrame, centres: dict[int, np.ndarray], similarity: float, recall: float,

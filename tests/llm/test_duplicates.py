@@ -77,6 +77,14 @@ def able(vector):
     return vector is not None and all(x is not None and np.isfinite(x) for x in vector)
 
 
+def test_the_mean_direction_counts_all_vectors(spark):
+    x = np.random.default_rng(6).standard_normal((5000, 4)) + np.arange(4)
+    rows = [(4, v.tobytes()) for v in x] + [(2, np.array([3.0, 4.0]).tobytes())]
+    centres = vector_dedup._centres(spark.createDataFrame(rows, "dims int, packed binary"))
+    assert np.allclose(centres[4], (x / np.linalg.norm(x, axis=1)[:, None]).mean(axis=0), atol=1e-8)
+    assert np.allclose(centres[2], [0.6, 0.8])
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK_BYTES", 10 * 16 * 8)
     rows = odd_vectors()
