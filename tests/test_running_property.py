@@ -6,7 +6,12 @@ from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from ledgerline.operators import running
+from ledgerline.operators.reconcile import reconcile_flips_of
 from ledgerline.operators.running import Key, RunningSum, in_ranges, running_sums
+from ledgerline.plans.analytics import amount_anomalies_of
+from ledgerline.plans.final import final_ledger_of
+from ledgerline.sinks.publish import write_by_year
 from ledgerline.sources.ledger import load_ledger
 
 DAYS = [dt.date(2023, 12, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
@@ -74,6 +79,28 @@ def test_rows_are_shuffled_once(spark, small):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_only_needed_columns_are_stored(spark, small, monkeypatch):
+    """What follows from a row's own values, and texts that nobody asked for, are not shuffled with the sums."""
+    stored = []
+    monkeypatch.setattr(running, "in_ranges", lambda df, *a, **k: (stored.append(set(df.columns)), in_ranges(df, *a, **k))[1])
+    ledger = load_ledger(spark, small)
+    final_ledger_of(ledger, columns=["src_row", "pl_total", "year"])
+    assert len(stored) == 3 and not set.union(*stored) & {"uid", "year", "signed", "details", "target"}
+    stored.clear()
+    reconcile_flips_of(ledger, 0, "skip")
+    assert stored and not set.union(*stored) & {"details", "target", "purpose"}
+
+
+def test_peers_are_joined_without_sorting_the_ledger(spark, small):
+    plan = amount_anomalies_of(load_ledger(spark, small))._jdf.queryExecution().executedPlan().initialPlan()
+    assert not [n for n in physical_nodes(plan) if n.nodeName() in ("Exchange", "SortMergeJoin")]
+
+
+def test_a_year_is_written_by_the_tasks_that_read_it(spark, tmp_path):
+    write_by_year(spark.range(0, 400, 1, 4).withColumn("year", F.lit("2024")), str(tmp_path / "years"), by_date=True)
+    assert len(list(tmp_path.glob("years/year=2024/*.parquet"))) == 4
+
+
 def physical_nodes(node):
     yield node
     children = node.children()
