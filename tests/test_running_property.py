@@ -57,6 +57,40 @@ def test_running_sums_match_brute_force(spark, rows, desc, ranges):
         assert r["side_year"] == want_year[r["src_row"]]
 
 
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(row, st.sampled_from(DAYS + [None])), min_size=1, max_size=25), st.integers(1, 4))
+def test_a_sum_may_run_in_the_order_of_another_date(spark, rows, ranges):
+    data = [{"src_row": i + 2, "date": paid, "booked": d, "side": s, "v": v, "year": paid.strftime("%Y") if paid else None}
+            for i, ((d, s, v), paid) in enumerate(rows)]
+    df = spark.createDataFrame(data, "src_row BIGINT, date DATE, booked DATE, side STRING, v BIGINT, year STRING")
+    got = running_sums(df, ["booked", "date", "side", "src_row"], [
+        RunningSum("booked_all", F.col("v"), lead=("booked",)),
+        RunningSum("paid_all", F.col("v"), lead=("date", "booked")),
+        RunningSum("paid_year", F.col("v"), ("side",), ("year",), ("date", "booked"))], ranges=ranges).collect()
+
+    def order(r, *dates):
+        return [*[(r[d] is None, r[d] or DAYS[0]) for d in dates], r["side"] is None, r["side"] or "", r["src_row"]]
+
+    def total(r, dates, same):
+        terms = [x["v"] for x in data if order(x, *dates) <= order(r, *dates) and all(x[c] == r[c] for c in same)]
+        return None if None in terms else sum(terms)
+
+    for r in got:
+        assert r["booked_all"] == total(r, ("booked", "date"), [])
+        assert r["paid_all"] == total(r, ("date", "booked"), [])
+        assert r["paid_year"] == total(r, ("date", "booked"), ["side", "year"])
+
+
+def test_the_final_ledger_is_stored_once(spark, small, monkeypatch):
+    """Both time axes share one copy of the rows; dating reimbursements copies only reimbursed advances in full."""
+    stored = []
+    monkeypatch.setattr(running, "in_ranges", lambda df, *a, **k: (stored.append(df), in_ranges(df, *a, **k))[1])
+    ledger = load_ledger(spark, small)
+    final_ledger_of(ledger)
+    full = [df.count() for df in stored if "details" in df.columns]
+    assert sorted(full) == [ledger.where("way = '立替' AND substitution_paid").count(), ledger.count()]
+
+
 def test_ranges_are_even_and_cut_hot_dates(spark, tables_root):
     ledger = load_ledger(spark, f"{tables_root}/sf0.01").withColumn("date", F.lit(DAYS[0]))  # one date for all rows
     sizes = in_ranges(ledger, ["date", "way", "session", "src_row"], 20).groupBy("_range").count()
