@@ -11,7 +11,7 @@ from ledgerline.operators.reconcile import reconcile_flips_of
 from ledgerline.operators.running import Key, RunningSum, in_ranges, running_sums
 from ledgerline.plans.analytics import amount_anomalies_of
 from ledgerline.plans.final import final_ledger_of
-from ledgerline.sinks.publish import write_by_year
+from ledgerline.sinks.publish import dealt_by_year, write_by_year
 from ledgerline.sources.ledger import load_ledger
 
 DAYS = [dt.date(2023, 12, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
@@ -135,6 +135,12 @@ def test_a_year_is_written_by_the_tasks_that_read_it(spark, tmp_path):
     assert len(list(tmp_path.glob("years/year=2024/*.parquet"))) == 4
 
 
+def test_sorted_years_are_shuffled_once(spark):
+    rows = spark.range(0, 400, 1, 4).withColumn("year", F.lit("2024"))
+    plan = dealt_by_year(rows, [F.col("id")])._jdf.queryExecution().executedPlan().initialPlan()
+    assert [n.nodeName() for n in physical_nodes(plan)].count("Exchange") == 1
+
+
 def physical_nodes(node):
     yield node
     children = node.children()
