@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerline.operators import running
-from ledgerline.operators.reconcile import reconcile_flips_of
+from ledgerline.operators.reconcile import apply_flips, reconcile_flips_of
 from ledgerline.operators.running import Key, RunningSum, in_ranges, running_sums
 from ledgerline.plans.analytics import amount_anomalies_of
 from ledgerline.plans.final import final_ledger_of
@@ -141,6 +141,18 @@ def test_sorted_years_are_shuffled_once(spark):
     assert [n.nodeName() for n in physical_nodes(plan)].count("Exchange") == 1
 
 
+def test_only_advances_are_shuffled_for_their_new_flags(spark, small):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flips = spark.range(9).select(F.col("id").alias("src_row"), F.lit(True).alias("new_flag"))
+        plan = apply_flips(load_ledger(spark, small), flips)._jdf.queryExecution().executedPlan().initialPlan()
+        dealt = [n for n in physical_nodes(plan) if n.nodeName() == "Exchange" and "details#" in n.output().mkString(",")]
+        assert len(dealt) == 1 and "立替" in dealt[0].treeString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def physical_nodes(node):
     yield node
     children = node.children()
