@@ -7,24 +7,41 @@ the columns they were given.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language, personal_data, quality, queries
-from ledgerline.session import cut_lineage
+from ledgerline.session import cut_lineage, in_small_batches
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def over_texts(stage: Stage) -> Stage:
+    """A stage whose Python functions get whole texts in small batches."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+        in_small_batches(spark)
+        return stage(spark, docs, tables)
+    return run_stage
 
 
+@over_texts
 def good_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leaves out documents that the quality classifier takes for junk."""
     return docs.where(quality.quality_of(docs, quality.fit_quality(docs)) >= quality.KEEP_FROM)
 
 
+@over_texts
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leaves out documents in none of the languages that the labelled ones are in, and those of no language."""
     found = language.language_of(docs, language.fit_languages(docs))
     return docs.where(found["familiar"] >= language.FAMILIAR_FROM)
 
 
+@over_texts
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one of the smallest id.
 
@@ -38,6 +55,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
+@over_texts
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
     clean = personal_data.redacted(docs, personal_data.fit_personal_data(docs))
@@ -45,6 +63,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+@over_texts
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The tokens of each document and their place in training sequences.
 

@@ -1,4 +1,6 @@
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -34,3 +36,17 @@ def test_training_sequences_can_be_built_from_the_result(spark):
     for r in packed.collect():
         want = [*library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids, packing.END_OF_TEXT]
         assert sequence[r["offset"]:r["offset"] + r["length"]] == want
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("some text "), 1000).alias("text"),
+                                             F.lit("en").alias("lang"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"size": [batch["text"].str.len().sum()]})
+
+    for name, stage in corpus_pipeline.STAGES:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+        stage(spark, docs.limit(5), "")
+        assert docs.mapInPandas(sizes, "size long").agg(F.max("size")).first()[0] < 10_000_000, name
