@@ -32,6 +32,13 @@ def test_balance_series_golden(spark):
     assert by["Cash_2024", dt.date(2024, 2, 1)] == (-40000, -40000, -40000, -40000)
 
 
+def test_balances_are_stored_without_texts(spark):
+    balances = interim_ledger_of(golden_ledger(spark), columns=V.BALANCE_COLUMNS)
+    assert balances.columns == V.BALANCE_COLUMNS
+    stored = {c for file in balances.inputFiles() for c in spark.read.parquet(file).columns}
+    assert "amount" in stored and not {"name", "category", "details", "target"} & stored
+
+
 def test_settlement_series_golden(spark):
     out = V.settlement_series_of(settled_ledger_of(golden_ledger(spark))).collect()
     by = {(r["src_row"], r["axis"]): (r["series"], r["x"], r["value"]) for r in out}
