@@ -46,5 +46,6 @@ def read_exported_sheet(spark: SparkSession, path: str, line_end: str | None = N
     files = records.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_records"))
     files = small_running_sums(files, ["_file"], [RunningSum("_through", F.col("_records"))])
     place = F.col("_through") - F.col("_records") + F.col("_at") - F.col("_first") + FIRST_ROW
-    return (records.where(F.col("date").isNotNull()).join(files, "_file")
+    # One row per file is few enough to broadcast, so records stay where they are.
+    return (records.where(F.col("date").isNotNull()).join(F.broadcast(files), "_file")
             .select(place.alias("src_row"), *[name for _, name, _ in SHEET_COLUMNS]))
