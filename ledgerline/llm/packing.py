@@ -38,11 +38,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     document's tokens before it), length, ids (little-endian unsigned 32-bit
     numbers). A null text counts as empty and gives one piece that holds `end`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
+    shared = docs.sparkSession.sparkContext.broadcast(worker_tokenizer(Path(tokenizer_file).read_bytes()))
     last, step = np.array([end], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = worker_tokenizer(shared.value)
+        tokenizer = shared.value
         for batch in batches:
             for part in range(0, len(batch), 1000):
                 rows = []

@@ -16,7 +16,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import regex
@@ -59,9 +58,13 @@ class WordTokenizer:
     """Encodes texts by a tokenizer file (its content, as bytes) exactly as the library does.
 
     `lengths`: numbers of tokens of frequent pre-tokens, known beforehand.
+
+    Broadcast the tokenizer itself. Each Python worker then builds its own from the file, and
+    drops it with its caches once it gets a task that doesn't use the broadcast.
     """
 
     def __init__(self, spec: bytes, lengths: dict[str, int] | None = None):
+        self._made_of = spec, lengths
         self.library = Tokenizer.from_str(spec.decode("utf-8"))
         config = json.loads(spec)
         steps = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
@@ -76,6 +79,9 @@ class WordTokenizer:
         self._ids = BoundedCache(self._chunk_ids)
         self._counts = BoundedCache(self._chunk_count, seed=lengths)
 
+    def __reduce__(self) -> tuple:
+        return WordTokenizer, self._made_of
+
     def _chunk_ids(self, chunk: str) -> bytes:
         if chunk.isalpha() or len(words := self._pattern.findall(chunk)) == 1 and words[0] == chunk:
             return b"".join(map(self._packed.__getitem__, self.word_ids(chunk)))
@@ -118,9 +124,8 @@ class WordTokenizer:
         return sum(map(self._counts.__getitem__, chunks))
 
 
-@lru_cache(maxsize=1)
 def worker_tokenizer(spec: bytes, table: bytes = b"") -> WordTokenizer:
-    """The tokenizer of this Python worker, kept with its caches from task to task.
+    """A tokenizer to broadcast to Python workers.
 
     `table`: JSON of the numbers of tokens of frequent pre-tokens.
     """

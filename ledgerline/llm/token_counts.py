@@ -53,11 +53,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     """
     spec = Path(tokenizer_file).read_bytes()
     table = json.dumps(frequent_lengths(docs, spec, key, text)).encode()
-    shared = docs.sparkSession.sparkContext.broadcast((spec, table))
+    shared = docs.sparkSession.sparkContext.broadcast(worker_tokenizer(spec, table))
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = worker_tokenizer(*shared.value)
+        tokenizer = shared.value
         for texts in batches:
             yield pd.Series([tokenizer.count(x) if x else 0 for x in texts], dtype="int64")
 

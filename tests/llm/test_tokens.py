@@ -1,7 +1,9 @@
+import gc
 import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -21,6 +23,12 @@ def word_file():
     return queries.tokenizer_file(queries.WORD_TOKENIZER)
 
 
+@pytest.fixture(scope="module")
+def word_tokenizer(word_file):
+    with open(word_file, "rb") as f:
+        return worker_tokenizer(f.read())
+
+
 @pytest.fixture(scope="module")
 def codecs():
     with open(queries.tokenizer_file(queries.BYTE_RANKS), "rb") as f:
@@ -34,9 +42,8 @@ def texts():
 
 @settings(max_examples=150, deadline=None)
 @given(texts())
-def test_word_tokens_equal_the_library(word_file, text):
-    with open(word_file, "rb") as f:
-        own = worker_tokenizer(f.read())
+def test_word_tokens_equal_the_library(word_tokenizer, text):
+    own = word_tokenizer
     expected = own.library.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(own.ids(text), "<u4").tolist() == expected
     assert own.count(text) == len(expected)
@@ -104,3 +111,15 @@ def test_packed_sequences_hold_the_documents_tokens(spark, word_file):
         got[r["doc_id"]] += part
     assert got == {i: [*library.encode(x or "", add_special_tokens=False).ids, 1] for i, x, _ in rows}
     assert packing.pack(pieces.limit(0), capacity=32).count() == 0
+
+
+def test_workers_drop_the_tokenizer_once_other_work_comes(spark, word_file):
+    def kept(batches):
+        gc.collect()
+        n = sum(type(x).__name__ == "WordTokenizer" for x in gc.get_objects())
+        for _ in batches:
+            yield pd.DataFrame({"n": [n]})
+
+    docs = spark.range(0, 64, 1, 16).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    assert packing.token_pieces(docs, word_file).count() == 64
+    assert docs.mapInPandas(kept, "n long").agg(F.max("n")).first()[0] == 0
