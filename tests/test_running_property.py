@@ -4,6 +4,7 @@ import datetime as dt
 
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerline.operators import running
@@ -11,7 +12,7 @@ from ledgerline.operators.reconcile import apply_flips, reconcile_flips_of
 from ledgerline.operators.running import Key, RunningSum, in_ranges, running_sums
 from ledgerline.plans.analytics import amount_anomalies_of
 from ledgerline.plans.final import final_ledger_of
-from ledgerline.sinks.publish import dealt_by_year, write_by_year
+from ledgerline.sinks.publish import OPEN_YEARS, dealt_by_year, read_by_year, write_by_year
 from ledgerline.sources.ledger import load_ledger
 
 DAYS = [dt.date(2023, 12, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 1), dt.date(2024, 2, 1)]
@@ -135,6 +136,21 @@ def test_a_year_is_written_by_the_tasks_that_read_it(spark, tmp_path):
     assert len(list(tmp_path.glob("years/year=2024/*.parquet"))) == 4
 
 
+def test_rows_by_date_are_written_without_sorting_them_by_year(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(key))), write(*a, **k))[1])
+    before = spark.conf.get(key)
+    # More years than files are kept open, in turns, and rows without one.
+    year = F.when(F.col("id") % 50 > 0, (F.col("id") % 50 + 1980).cast("string"))
+    rows = spark.range(0, 400, 1, 1).withColumn("year", year)
+    write_by_year(rows, str(tmp_path / "years"), by_date=True)
+    assert seen == [OPEN_YEARS] and spark.conf.get(key) == before
+    assert len(list(tmp_path.glob("years/year=*/*.parquet"))) == 50
+    back = read_by_year(spark, str(tmp_path / "years"), rows.schema)
+    assert sorted(back.collect(), key=lambda r: r["id"]) == rows.collect()
+
+
 def test_sorted_years_are_shuffled_once(spark):
     rows = spark.range(0, 400, 1, 4).withColumn("year", F.lit("2024"))
     plan = dealt_by_year(rows, [F.col("id")])._jdf.queryExecution().executedPlan().initialPlan()
