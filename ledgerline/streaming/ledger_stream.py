Sort new rows once in streaming_running_ledger and keep no first batch in memory

Symptom: streaming_running_ledger spills to disk while it stores new rows.
Evidence: The whole batch was kept in memory even when no stored rows had to be compared, and its rows were sorted by row number before the shuffle and again after it, names included. On 5,000,000 rows with 4 tasks in a heap of 1,400 MB, the query spilled 312 MB to disk.
Fix: Rows are dealt by row number first and sorted once to find copies. A batch is kept only if earlier rows exist, and only its needed columns. The running ledger no longer stores names, which no balance uses.
Effect: at 1 GB of input CPU 1177 -> 879 s, shuffle 2.70 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.25 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 6615 -> 3952 s, shuffle 16.32 -> 11.96 GB, spill 7.37 -> 0.00 GB, read 36.09 -> 19.63 GB, longest task 35 -> 18 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 1326 -> 879 s, shuffle 2.67 -> 1.97 GB, spill 0.42 -> 0.00 GB, read 7.08 -> 3.24 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -31,6 +31,8 @@ from ledgerline.sources.ledger import canonical_columns
 from ledgerline.sources.tables import SOURCE_LEDGER_SCHEMA
 
 INGEST_COLUMNS = ["src_row", "date", "name", "session", "amount", "way", "substitution_paid"]
+# Those that balances depend on.
+BALANCE_COLUMNS = [c for c in INGEST_COLUMNS if c != "name"]
 
 
 def ledger_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -60,22 +62,25 @@ def append_new_rows(batch: DataFrame, batch_id: int, target: str, columns: list[
     other batches are left out, so no src_row is stored twice.
     """
     spark = batch.sparkSession
-    # The batch is read twice (its row-number range, then the write); keeping it
-    # avoids reading the new files again. Lost blocks are recomputed from them.
-    batch = batch.persist()
+    existing = _read_table(spark, target, exclude_batch=batch_id)
+    rows = canonical_columns(batch.where(F.col("date").isNotNull())).select(*columns)
+    if existing is not None:
+        # They are read twice (for their row-number range, then to be written); keeping them
+        # avoids reading the new files again. Lost blocks are recomputed from them.
+        rows = rows.persist()
     try:
-        rows = canonical_columns(batch.where(F.col("date").isNotNull())).select(*columns).dropDuplicates(["src_row"])
-        existing = _read_table(spark, target, exclude_batch=batch_id)
+        # Dealt by row number first, rows are sorted once to find copies, and not in each task that reads them too.
+        new = rows.repartition("src_row").dropDuplicates(["src_row"])
         if existing is not None:
             # Only stored rows within the batch's row-number range can repeat it; the
             # range filter reaches the Parquet scan and skips the other row groups.
             lo, hi = rows.agg(F.min("src_row"), F.max("src_row")).first()
             if lo is not None:
                 stored = existing.where(F.col("src_row").between(lo, hi)).select("src_row")
-                rows = rows.join(stored, "src_row", "left_anti")
-        rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+                new = new.join(stored, "src_row", "left_anti")
+        new.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def read_ingested(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
@@ -126,7 +131,7 @@ def revise_days(spark: SparkSession, store: str, batch_id: int) -> None:
 def running_ledger_stream(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True):
     """Keep the rows at `store` and the balances within their days current; `running_ledger_view` reads them."""
     def add(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, batch_id, f"{store}/rows", INGEST_COLUMNS)
+        append_new_rows(batch, batch_id, f"{store}/rows", BALANCE_COLUMNS)
         revise_days(batch.sparkSession, store, batch_id)
 
     return _run(stream.writeStream.foreachBatch(add), checkpoint, available_now)

@@ -1,10 +1,12 @@
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerline.plans.balances import RUNNING_PL_CASH_SQL
-from ledgerline.sources.tables import read_source_ledger, table_path
+from ledgerline.sources.tables import SOURCE_LEDGER_SCHEMA, read_source_ledger, table_path
 from ledgerline.streaming import ledger_stream as S
 from tests.compare import assert_same
 
@@ -90,6 +92,33 @@ def test_replayed_batch_adds_nothing(spark, small):
     assert out.count() == dated == out.select("src_row").distinct().count()
 
 
+def test_first_rows_are_sorted_once_to_find_copies(spark, small, tmp_path, monkeypatch):
+    """They are neither sorted before they are shuffled nor kept in memory."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (
+        plans.append(self._df._jdf.queryExecution().executedPlan().initialPlan().toString()), write(self, *a, **k))[1])
+    src = read_source_ledger(spark, table_path(small, "ledger_entries"))
+    S.append_new_rows(src, 0, str(tmp_path / "rows"), S.BALANCE_COLUMNS)
+    assert [(p.count("Sort ["), p.count("Exchange"), p.count("InMemoryTableScan")) for p in plans] == [(1, 1, 0)]
+
+
+def test_a_row_number_is_stored_once(spark, tmp_path):
+    """Whatever else differs between rows of one number, in a batch or between batches; undated rows never count."""
+    def batch(*rows):
+        blank = [None] * 6
+        return spark.createDataFrame([(n, day, name, "Expenditure", 5, None, *blank, None) for n, day, name in rows], SOURCE_LEDGER_SCHEMA)
+
+    day, target = dt.date(2024, 1, 1), str(tmp_path / "rows")
+    for number, rows in enumerate([
+            batch((1, day, "a"), (1, day, None), (2, None, "a"), (3, day, "a"), (3, day, "a")),
+            batch((2, None, "b")),
+            batch((3, day, "b"), (2, day, "b"), (2, day, "c"), (4, None, "b"))]):
+        S.append_new_rows(rows.repartition(3), number, target, S.INGEST_COLUMNS)
+    stored = S.read_ingested(spark, target, S.INGEST_COLUMNS).orderBy("src_row").collect()
+    assert [r["src_row"] for r in stored] == [1, 2, 3]
+    assert stored[1]["name"] in ("b", "c") and stored[2]["name"] == "a"
+
+
 def test_back_dated_row_rewrites_one_day(spark, small):
     src = read_source_ledger(spark, table_path(small, "ledger_entries")).where(F.col("date").isNotNull())
     late = src.agg(F.max("src_row")).first()[0]
